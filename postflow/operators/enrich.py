@@ -1,14 +1,13 @@
 """Enrichment stages of the post pipeline: vectors, language, categories, spam labels.
 
-Each stage is a DataFrame function keyed by post hash. Models are fitted with
-Spark aggregates (Naive Bayes) or ``pyspark.ml`` (logistic regression) on the
-posts' current labels, and applied to every post.
+Each stage is a DataFrame function keyed by post hash. Classifiers are
+multinomial Naive Bayes models fitted with Spark aggregates on the posts'
+current labels and applied to every post; the vector stage uses ``pyspark.ml``
+feature hashing.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -112,32 +111,42 @@ def assign_category_topic(posts: DataFrame, post_labels: DataFrame, min_prob: fl
     return out.select(F.col("doc_id").alias("hash"), "category", "topic")
 
 
-def spam_model(training: DataFrame, num_features: int = 1 << 18) -> PipelineModel:
-    """Logistic regression on hashed word counts, fitted on ``training(tokens, label)``."""
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
-        ]
+def spam_tokens(text) -> F.Column:
+    """Distinct lower-cased words: a word's presence, not its repetition, signals spam."""
+    return F.array_distinct(T.word_tokens(text))
+
+
+def save_naive_bayes(nb, model_dir: str) -> None:
+    """Record a fitted model: its token table and its classes with their log priors."""
+    nb.model.write.mode("overwrite").parquet(f"{model_dir}/tokens")
+    spark = nb.model.sparkSession
+    classes = spark.createDataFrame(
+        [(str(c), float(p)) for c, p in zip(nb.classes, nb.log_priors)], "label string, log_prior double"
     )
-    return pipeline.fit(training.select("tokens", F.col("label").cast("double").alias("label")))
+    classes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/classes")
 
 
 def label_posts(posts: DataFrame, post_labels: DataFrame, model_dir: str | None = None) -> DataFrame:
-    """Spam label of every post: the known current label, else the model's prediction.
+    """Spam label of every post: the known current label, else a Naive Bayes prediction.
 
-    The fitted model is saved under ``model_dir`` (when given) so predicted rows can
-    be traced to the exact model that produced them.
+    The model is fitted on known labels only, over each post's distinct words.
+    When ``model_dir`` is given the fitted model is saved there, so predicted rows
+    can be traced to the model that produced them.
     """
-    docs = _docs(posts, topical_tokens).persist()
+    docs = _docs(posts, spam_tokens).persist()
     known = current_labels(post_labels).select(F.col("hash").alias("doc_id"), F.col("spam").alias("known"))
-    training = docs.join(known, "doc_id").select("tokens", F.col("known").alias("label"))
-    model = spam_model(training)
+    training = docs.join(known, "doc_id").select("doc_id", "tokens", F.col("known").alias("label"))
+    nb = train_naive_bayes(training)
     if model_dir is not None:
-        model.write().overwrite().save(model_dir)
-    unknown = docs.join(known, "doc_id", "left_anti")
-    predicted = model.transform(unknown).select(
-        F.col("doc_id").alias("hash"), F.col("prediction").cast("int").alias("spam"), F.lit("model").alias("source")
+        save_naive_bayes(nb, model_dir)
+    unknown = docs.join(known, "doc_id", "left_anti").select("doc_id", "tokens")
+    predicted = (
+        unknown.join(predict_naive_bayes(nb, unknown), "doc_id", "left")
+        .select(
+            F.col("doc_id").alias("hash"),
+            F.coalesce(F.col("label"), F.lit(prior_class(nb))).cast("int").alias("spam"),
+            F.lit("model").alias("source"),
+        )
     )
     labelled = docs.join(known, "doc_id").select(
         F.col("doc_id").alias("hash"), F.col("known").cast("int").alias("spam"), F.lit("label").alias("source")
