@@ -29,35 +29,28 @@ def measure_engagement(cohort: DataFrame, posts: DataFrame, reactions: DataFrame
     execution.
     """
     c = cohort.select("hash", "cutoff", *(["arrive_by"] if arrival_limit else []))
-    reply_cols = ["hash", "parent_hash", "ts"] + (["ingested_at"] if arrival_limit else [])
-    replies = distinct_posts(posts, reply_cols).where(F.col("parent_hash").isNotNull())
+    before_cutoff = F.col("ts") < F.col("cutoff")
     if arrival_limit:
-        replies = (
-            posts.select(*reply_cols)
-            .join(c.withColumnRenamed("hash", "parent_hash"), "parent_hash")
-            .where((F.col("ts") < F.col("cutoff")) & (F.col("ingested_at") < F.col("arrive_by")))
-        )
+        before_cutoff = before_cutoff & (F.col("ingested_at") < F.col("arrive_by"))
+        replies = posts.select("hash", "parent_hash", "ts", "ingested_at")
+        reacts = reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")
     else:
-        replies = replies.join(c.withColumnRenamed("hash", "parent_hash"), "parent_hash").where(
-            F.col("ts") < F.col("cutoff")
+        replies = distinct_posts(posts, ["hash", "parent_hash", "ts"])
+        reacts = distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")).select(
+            "target_hash", "fid", "reaction_type", F.col("first_ts").alias("ts")
         )
-    reply_counts = replies.groupBy(F.col("parent_hash").alias("hash")).agg(
-        F.count_distinct("hash").alias("num_replies")
+    reply_counts = (
+        replies.join(c.withColumnRenamed("hash", "parent_hash"), "parent_hash")
+        .where(before_cutoff)
+        .groupBy(F.col("parent_hash").alias("hash"))
+        .agg(F.count_distinct("hash").alias("num_replies"))
+    )
+    r = (
+        reacts.join(c.withColumnRenamed("hash", "target_hash"), "target_hash")
+        .where(before_cutoff)
+        .select("target_hash", "fid", "reaction_type")
+        .distinct()
     )
-    if arrival_limit:
-        r = (
-            reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")
-            .join(c.withColumnRenamed("hash", "target_hash"), "target_hash")
-            .where((F.col("ts") < F.col("cutoff")) & (F.col("ingested_at") < F.col("arrive_by")))
-            .select("target_hash", "fid", "reaction_type")
-            .distinct()
-        )
-    else:
-        r = (
-            distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at"))
-            .join(c.withColumnRenamed("hash", "target_hash"), "target_hash")
-            .where(F.col("first_ts") < F.col("cutoff"))
-        )
     reaction_counts = r.groupBy(F.col("target_hash").alias("hash")).agg(
         F.count_if(F.col("reaction_type") == LIKE).alias("num_likes"),
         F.count_if(F.col("reaction_type") == RECAST).alias("num_recasts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.time import add_hours, days_between, epoch_micros
@@ -85,8 +85,7 @@ def new_author_profiles(
     )
     top = counts.orderBy(F.desc("n_posts"), F.asc("fid")).limit(n)
     first_seen = posts.join(top.select("fid"), "fid", "left_semi").groupBy("fid").agg(F.min("ts").alias("first_ts"))
-    from pyspark.sql import Window
-
+    # the window below orders at most n rows
     return (
         top.join(first_seen, "fid")
         .withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_posts"), F.asc("fid"))).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id puts the partition id above bit 33
@@ -37,7 +37,5 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
 
 def top_k_by_group(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """Rows ranked 1..k inside each group (``row_number``; Spark plans a partial top-k)."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))

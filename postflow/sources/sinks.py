@@ -29,9 +29,15 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=
 
 
 def write_slices(df: DataFrame, path: str, partition_col: str = "slice", fmt: str = "parquet", **options) -> None:
-    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present."""
+    """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
+
+    The rows are first rebalanced by the partition column, so each slice is written
+    by few tasks instead of one file per task and slice; adaptive execution sizes
+    those partitions and splits a slice that holds an outsized share of rows.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy(partition_col)
