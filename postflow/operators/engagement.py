@@ -148,11 +148,15 @@ def trending_top_k(posts: DataFrame, reactions: DataFrame, k: int = 10) -> DataF
     r = distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")).select(
         F.col("target_hash").alias("hash"), "first_ts"
     )
-    scores = (
-        p.join(r, "hash", "left")
+    # Inner join first (adaptive execution can split a viral post's partition on
+    # either side of an inner join), then attach the one-row-per-post scores.
+    counted = (
+        r.join(p, "hash")
+        .where(F.col("first_ts") < F.col("hour"))
         .groupBy("hour", "hash")
-        .agg(F.count_if(F.col("first_ts") < F.col("hour")).alias("score"))
+        .agg(F.count(F.lit(1)).alias("score"))
     )
+    scores = p.join(counted, ["hour", "hash"], "left").withColumn("score", F.coalesce("score", F.lit(0)))
     w = Window.partitionBy("hour").orderBy(F.desc("score"), F.asc("hash"))
     return (
         scores.withColumn("rank", F.row_number().over(w))
