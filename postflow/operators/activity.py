@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.time import (
     SLICE_HOURS,
+    add_hours,
     as_utc_instant,
     hours_between,
     slice_deadline,
@@ -267,3 +268,45 @@ def bot_post_reconcile(posts: DataFrame, bot_casts: DataFrame, author_fid: int =
         "posted_at",
     )
 
+
+
+def reply_edges(posts: DataFrame) -> DataFrame:
+    """Who replies to whom: per (replier, replied-to author) the replies and their time span.
+
+    Replies are distinct posts whose parent is a stored post; the parent's author is
+    found by joining on the parent hash (one row per hash on that side). A popular
+    author is one key among many after the join, and the aggregate combines map-side.
+    """
+    p = distinct_posts(posts, ["hash", "fid", "ts", "parent_hash"])
+    parents = p.select(F.col("hash").alias("parent_hash"), F.col("fid").alias("parent_fid"))
+    return (
+        p.where(F.col("parent_hash").isNotNull())
+        .join(parents, "parent_hash")
+        .groupBy("fid", "parent_fid")
+        .agg(
+            F.count(F.lit(1)).alias("n_replies"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+    )
+
+
+def early_reactions(posts: DataFrame, reactions: DataFrame, windows: tuple[int, ...] = (1, 6, 24)) -> DataFrame:
+    """Distinct reactions each post received within 1, 6 and 24 hours of being posted.
+
+    A reaction counts from its first delivery time; reactions timed before the post
+    count in every window. The join is an inner join on the post hash (skewed
+    partitions of a viral post can be split), and posts without reactions get zeros.
+    """
+    p = distinct_posts(posts, ["hash", "fid", "ts"])
+    r = distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")).select(
+        F.col("target_hash").alias("hash"), "first_ts"
+    )
+    counted = (
+        r.join(p.select("hash", "ts"), "hash")
+        .groupBy("hash")
+        .agg(*[F.count_if(F.col("first_ts") < add_hours("ts", h)).alias(f"reactions_{h}h") for h in windows])
+    )
+    return p.join(counted, "hash", "left").select(
+        "hash", "fid", "ts", *[F.coalesce(f"reactions_{h}h", F.lit(0)).cast("bigint").alias(f"reactions_{h}h") for h in windows]
+    )

@@ -165,3 +165,13 @@ def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def slice_gate_report(spark: SparkSession, data_dir: str, first_slice=None, last_slice=None, min_rows: int = 1000) -> DataFrame:
     (posts,) = _t(spark, data_dir, "posts")
     return activity.slice_gate_report(posts, first_slice, last_slice, min_rows)
+
+
+def reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    (posts,) = _t(spark, data_dir, "posts")
+    return activity.reply_edges(posts)
+
+
+def early_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, reactions = _t(spark, data_dir, "posts", "reactions")
+    return activity.early_reactions(posts, reactions)
