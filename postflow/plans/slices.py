@@ -115,7 +115,15 @@ def feature_push(spark: SparkSession, data_dir: str, slice_tag_: str | None = No
     typed = features.coerce_feature_rows(rows).persist()
     try:
         status = features.slice_status(typed)
-        write_slices(status.where(~F.col("passed")).drop("passed"), f"{out}/feature_errors")
+        reasons = F.concat_ws(
+            ",",
+            F.when(F.col("null_fid") > 0, F.lit("empty fid")),
+            F.when(F.col("fractional") > 0, F.lit("fractional category or topic")),
+            F.when(F.col("bad_text") > 0, F.lit("non-numeric text")),
+        )
+        write_slices(
+            status.where(~F.col("passed")).drop("passed").withColumn("reason", reasons), f"{out}/feature_errors"
+        )
         published = typed.join(status.where("passed").select("slice"), "slice", "left_semi").select(
             *features.FEATURE_COLUMNS
         )
