@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from postflow.operators.joins import broadcast_if_small
 
-MODEL_BROADCAST_ROWS = 500_000  # vocabulary size up to which the model is broadcast
+# The model is broadcast only while tokens x classes stays under this many doubles
+# (64 MB); a larger vocabulary is joined with a shuffle instead.
+MODEL_BROADCAST_VALUES = 8_000_000
 
 
 @dataclass
@@ -54,7 +56,7 @@ def train_naive_bayes(docs: DataFrame, alpha: float = 0.5) -> NaiveBayes:
 def predict_naive_bayes(nb: NaiveBayes, docs: DataFrame) -> DataFrame:
     """Score ``docs(doc_id, tokens)``: ``(doc_id, label, prob)``; docs with no known token get no row."""
     k = len(nb.classes)
-    model = broadcast_if_small(nb.model, MODEL_BROADCAST_ROWS)
+    model = broadcast_if_small(nb.model, max(MODEL_BROADCAST_VALUES // max(k, 1), 1))
     hits = docs.select("doc_id", F.explode("tokens").alias("token")).join(model, "token")
     sums = hits.groupBy("doc_id").agg(*[F.sum(F.col("lp")[i]).alias(f"s{i}") for i in range(k)])
     scores = F.array(*[F.col(f"s{i}") + F.lit(nb.log_priors[i]) for i in range(k)])
