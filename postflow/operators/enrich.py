@@ -76,14 +76,16 @@ def language_tokens(text) -> F.Column:
     )
 
 
-def detect_language(posts: DataFrame, post_labels: DataFrame) -> DataFrame:
+def detect_language(posts: DataFrame, post_labels: DataFrame, training_posts: DataFrame | None = None) -> DataFrame:
     """Language of every post from word and character-trigram Naive Bayes.
 
-    Trained on current labels with a language. Texts without letters get null; a
-    text with letters but no known token gets the most common language.
+    Trained on the current labels with a language of ``training_posts`` (default:
+    ``posts``). Texts without letters get null; a text with letters but no known
+    token gets the most common language.
     """
     docs = _docs(posts, language_tokens).persist()
-    nb = train_naive_bayes(_training(docs, post_labels, "lang"))
+    train_docs = docs if training_posts is None else _docs(training_posts, language_tokens)
+    nb = train_naive_bayes(_training(train_docs, post_labels, "lang"))
     pred = predict_naive_bayes(nb, docs.where(T.has_letters("text")))
     out = docs.select("doc_id", "text").join(pred, "doc_id", "left")
     lang = F.when(T.has_letters("text"), F.coalesce("label", F.lit(prior_class(nb))))
@@ -94,16 +96,20 @@ def topical_tokens(text) -> F.Column:
     return T.word_tokens(text)
 
 
-def assign_category_topic(posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.5) -> DataFrame:
+def assign_category_topic(
+    posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.5, training_posts: DataFrame | None = None
+) -> DataFrame:
     """Category (0..11) and topic (0..47) of every post from word Naive Bayes.
 
-    Each is null (the model abstains) when the text has no known word or the
-    winning class's posterior is below ``min_prob``.
+    Trained on the current labels of ``training_posts`` (default: ``posts``). Each
+    is null (the model abstains) when the text has no known word or the winning
+    class's posterior is below ``min_prob``.
     """
     docs = _docs(posts, topical_tokens).persist()
+    train_docs = docs if training_posts is None else _docs(training_posts, topical_tokens)
     out = docs.select(F.col("doc_id"))
     for column in ("category", "topic"):
-        nb = train_naive_bayes(_training(docs, post_labels, column))
+        nb = train_naive_bayes(_training(train_docs, post_labels, column))
         pred = predict_naive_bayes(nb, docs).select(
             "doc_id", F.when(F.col("prob") >= min_prob, F.col("label")).cast("bigint").alias(column)
         )
@@ -126,16 +132,20 @@ def save_naive_bayes(nb, model_dir: str) -> None:
     classes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/classes")
 
 
-def label_posts(posts: DataFrame, post_labels: DataFrame, model_dir: str | None = None) -> DataFrame:
+def label_posts(
+    posts: DataFrame, post_labels: DataFrame, model_dir: str | None = None, training_posts: DataFrame | None = None
+) -> DataFrame:
     """Spam label of every post: the known current label, else a Naive Bayes prediction.
 
-    The model is fitted on known labels only, over each post's distinct words.
-    When ``model_dir`` is given the fitted model is saved there, so predicted rows
-    can be traced to the model that produced them.
+    The model is fitted on known labels only (of ``training_posts``, default
+    ``posts``), over each post's distinct words. When ``model_dir`` is given the
+    fitted model is saved there, so predicted rows can be traced to the model that
+    produced them.
     """
     docs = _docs(posts, spam_tokens).persist()
     known = current_labels(post_labels).select(F.col("hash").alias("doc_id"), F.col("spam").alias("known"))
-    training = docs.join(known, "doc_id").select("doc_id", "tokens", F.col("known").alias("label"))
+    train_docs = docs if training_posts is None else _docs(training_posts, spam_tokens)
+    training = train_docs.join(known, "doc_id").select("doc_id", "tokens", F.col("known").alias("label"))
     nb = train_naive_bayes(training)
     if model_dir is not None:
         save_naive_bayes(nb, model_dir)

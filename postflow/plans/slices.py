@@ -309,3 +309,51 @@ def counter_backfill(
         channel_counts.unpersist()
         category_counts.unpersist()
     return spark.read.parquet(path).select("action_id", "count_casts")
+
+
+def slice_enrichment(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime | None = None,
+    min_rows: int = 1000,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The post side of a slice run: land the slice, enrich it, publish features and labels.
+
+    The slice is extracted, gated and landed as CSV (:func:`slice_extract_land`);
+    the landed rows are read back and given text statistics, a vector, a language
+    and a category and topic from models fitted on the current labels; the typed
+    rows are written as the slice's partition of ``out/features`` and spam labels
+    as its partition of ``out/labels`` (a replay replaces both). Returns the
+    published feature rows.
+    """
+    from postflow.functions import text as T
+    from postflow.operators import enrich
+
+    posts = read_table(spark, data_dir, "posts")
+    post_labels = read_table(spark, data_dir, "post_labels")
+    start = start or _latest_slice(posts)
+    out = out_dir or run_dir(spark, "slice_enrichment")
+    landed = slice_extract_land(spark, data_dir, start, min_rows, f"{out}/landed")
+    base = enrich.with_embedding(landed).select(
+        "slice",
+        "hash",
+        "fid",
+        T.n_chars("text").alias("n_chars"),
+        T.n_words("text").alias("n_words"),
+        F.col("parent_hash").isNotNull().alias("is_reply"),
+        "embedding",
+    )
+    published = (
+        base.join(enrich.detect_language(landed, post_labels, training_posts=posts), "hash", "left")
+        .join(enrich.assign_category_topic(landed, post_labels, training_posts=posts), "hash", "left")
+        .select("slice", "hash", "fid", "category", "topic", "lang", "n_chars", "n_words", "is_reply", "embedding")
+    )
+    write_slices(published, f"{out}/features")
+    labels = enrich.label_posts(landed, post_labels, f"{out}/models/{_tag(start)}/spam", training_posts=posts).withColumn(
+        "slice", F.lit(_tag(start))
+    )
+    write_slices(labels, f"{out}/labels")
+    return spark.read.parquet(f"{out}/features").where(F.col("slice") == _tag(start)).select(
+        "slice", "hash", "fid", "category", "topic", "lang", "n_chars", "n_words", "is_reply", "embedding"
+    )

@@ -146,3 +146,21 @@ def test_results_do_not_depend_on_partitioning(spark, n_partitions):
     base = sorted(tuple(r) for r in activity.channel_slice_counts(posts).collect())
     moved = sorted(tuple(r) for r in activity.channel_slice_counts(posts.repartition(n_partitions)).collect())
     assert base == moved
+
+
+def test_slice_enrichment_publishes_the_slice(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    start = dt.datetime(2025, 11, 20, 10)
+    out = scratch()
+    published = slices.slice_enrichment(spark, data_dir, start, min_rows=1, out_dir=out)
+    posts = read_table(spark, data_dir, "posts")
+    want = {
+        r.hash
+        for r in posts.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(hours=2)))).collect()
+    }
+    rows = published.collect()
+    assert {r.hash for r in rows} == want and len(rows) == len(want)
+    assert all(r.category is None or 0 <= r.category <= 11 for r in rows)
+    assert all(r.lang in (None, "en", "es", "de", "fr") for r in rows)
+    labels = spark.read.parquet(f"{out}/labels").where(F.col("slice") == "2025-11-20-10")
+    assert {r.hash for r in labels.collect()} == want
