@@ -21,7 +21,7 @@ from postflow.operators.merge import increment_counters
 from postflow.operators.posts import distinct_posts
 from postflow.session import run_dir
 from postflow.sources.csv_slices import read_csv_slices, write_csv_slices
-from postflow.sources.sinks import read_if_exists, write_slices, write_version
+from postflow.sources.sinks import read_if_exists, state_before, write_slices, write_version
 from postflow.sources.tables import read_table
 
 ACTION_COLUMNS = ["action_id", "count_channel", "count_category", "count_casts"]
@@ -137,17 +137,6 @@ def feature_push(spark: SparkSession, data_dir: str, slice_tag_: str | None = No
 # ---- versioned action state -------------------------------------------------
 
 
-def _previous_state(spark: SparkSession, root: str, before: str, initial: DataFrame) -> DataFrame:
-    """The latest version written under ``root`` that sorts before ``before``, else ``initial``."""
-    versions = read_if_exists(spark, root)
-    if versions is None:
-        return initial
-    prior = versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if prior is None:
-        return initial
-    return spark.read.parquet(f"{root}/version={prior}")
-
-
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scheduled_actions").select(*ACTION_COLUMNS)
 
@@ -164,7 +153,7 @@ def apply_channel_slice(
     )
     write_slices(history, f"{state_dir}/channel_counts")
     before = f"{_tag(start)}.1"
-    state = _previous_state(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
+    state = state_before(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
     new = increment_counters(state, counts, "count_channel", "channel").select(*ACTION_COLUMNS)
     return spark.read.parquet(write_version(new, f"{state_dir}/actions", before))
 
@@ -178,7 +167,7 @@ def apply_category_slice(
     history = counts.select("category", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", "slice")
     write_slices(history, f"{state_dir}/category_counts")
     before = f"{tag}.2"
-    state = _previous_state(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
+    state = state_before(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
     new = increment_counters(state, counts, "count_category", "category").select(*ACTION_COLUMNS)
     return spark.read.parquet(write_version(new, f"{state_dir}/actions", before))
 
@@ -221,7 +210,7 @@ def bot_engagement_update(
     run_time = run_time or _latest_due_run(posts, author_fid)
     root = f"{state_dir or run_dir(spark, 'counters')}/bot_casts"
     version = _tag(run_time) if run_time else ""
-    current = _previous_state(spark, root, version, read_table(spark, data_dir, "bot_casts").select(*BOT_CAST_COLUMNS))
+    current = state_before(spark, root, version, read_table(spark, data_dir, "bot_casts").select(*BOT_CAST_COLUMNS))
     if run_time is None or engagement.lagged_cohort(posts, run_time, author_fid).isEmpty():
         return current
     new = engagement.bot_engagement_update(posts, reactions, current, run_time, author_fid)

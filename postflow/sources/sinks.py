@@ -65,11 +65,29 @@ def read_batches(spark: SparkSession, root: str, before: int | None = None, sche
 
 
 def write_version(df: DataFrame, root: str, version: str) -> str:
-    """Write a new version of a state table and return its path."""
+    """Write a new version of a state table and return its path.
+
+    The data is written first and then a one-row entry in ``root/_versions``, so a
+    version is visible to :func:`latest_version` only once its data is complete,
+    and looking up versions reads the small log instead of the state data.
+    """
     path = f"{root}/version={version}"
     df.write.mode("overwrite").parquet(path)
+    entry = df.sparkSession.createDataFrame([(True,)], "complete boolean")
+    entry.write.mode("overwrite").parquet(f"{root}/_versions/version={version}")
     return path
 
 
-def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/version={version}")
+def latest_version(spark: SparkSession, root: str, before: str) -> str | None:
+    """The greatest version name below ``before`` that was completely written, if any."""
+    log = read_if_exists(spark, f"{root}/_versions")
+    if log is None:
+        return None
+    versions = log.select(F.col("version").cast("string").alias("version"))
+    return versions.where(F.col("version") < before).agg(F.max("version")).first()[0]
+
+
+def state_before(spark: SparkSession, root: str, before: str, initial: DataFrame) -> DataFrame:
+    """The state version preceding ``before``, or ``initial`` when there is none."""
+    prior = latest_version(spark, root, before)
+    return initial if prior is None else spark.read.parquet(f"{root}/version={prior}")
