@@ -1,4 +1,4 @@
-"""A plain-Python reading of the feed rules, used as the brute-force reference in tests."""
+"""A plain-Python reading of the feed rules, the brute-force check of the Spark parser."""
 
 from __future__ import annotations
 
