@@ -9,15 +9,28 @@ from postflow.functions.time import hours_between
 from postflow.operators.posts import distinct_posts, with_channel
 from postflow.operators.ranking import top_k_by_group
 
-# HyperLogLog++ relative standard deviation: 1% keeps a 5% bound at five sigma.
-DISTINCT_RSD = 0.01
+# HyperLogLog++ relative standard deviation: at 2% a 5% error bound is 2.5 sigma and
+# 15% is 7.5 sigma; the sketch is about 6 KB per group.
+DISTINCT_RSD = 0.02
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_reactors(reactions: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users reacting to each post (sketches merge across tasks)."""
-    return reactions.groupBy("target_hash").agg(F.approx_count_distinct("fid", rsd).alias("reactors"))
+def approx_distinct_reactors(reactions: DataFrame) -> DataFrame:
+    """Distinct users reacting to each post, counted exactly.
+
+    A sketch per post would hold a fixed-size register array (kilobytes) for every
+    post, while most posts have a handful of reactions; counting distinct
+    ``(post, user)`` pairs moves a few bytes per pair instead, is exact (within any
+    error bound), and its two aggregation phases spread a viral post's users over
+    many tasks.
+    """
+    return (
+        reactions.select("target_hash", "fid")
+        .distinct()
+        .groupBy("target_hash")
+        .agg(F.count(F.lit(1)).alias("reactors"))
+    )
 
 
 def approx_channel_daily_authors(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -164,3 +164,47 @@ def test_slice_enrichment_publishes_the_slice(spark):
     assert all(r.lang in (None, "en", "es", "de", "fr") for r in rows)
     labels = spark.read.parquet(f"{out}/labels").where(F.col("slice") == "2025-11-20-10")
     assert {r.hash for r in labels.collect()} == want
+
+
+def test_distinct_estimates_within_bounds(spark):
+    from postflow.operators import approx
+
+    data_dir = f"{data_root()}/sf0.1"
+    reactions = read_table(spark, data_dir, "reactions")
+    exact = reactions.groupBy("target_hash").agg(F.count_distinct("fid").alias("want"))
+    got = approx.approx_distinct_reactors(reactions).join(exact, "target_hash")
+    assert got.where(F.col("reactors") != F.col("want")).count() == 0
+    posts = read_table(spark, data_dir, "posts")
+    est = approx.approx_channel_daily_authors(posts)
+    truth = activity.channel_daily_activity(posts, reactions).select("day", "channel", F.col("n_authors").alias("want"))
+    joined = est.join(truth, ["day", "channel"], "full")
+    assert joined.where(F.col("authors").isNull() | F.col("want").isNull()).count() == 0
+    err = F.abs(F.col("authors") - F.col("want")) / F.col("want")
+    within, worst = joined.agg(F.avg((err <= 0.05).cast("double")), F.max(err)).first()
+    assert within >= 0.95 and worst <= 0.15
+
+
+def test_delay_quantiles_rank_error(spark):
+    from postflow.operators import approx
+
+    data_dir = f"{data_root()}/sf0.01"
+    posts = read_table(spark, data_dir, "posts")
+    reactions = read_table(spark, data_dir, "reactions")
+    got = {r.channel: r for r in approx.approx_reaction_delay_quantiles(posts, reactions).collect()}
+    r = reactions.groupBy("target_hash", "fid", "reaction_type").agg(F.min("ts").alias("r_ts"))
+    p = posts.select(F.col("hash").alias("target_hash"), F.col("ts").alias("p_ts"), F.col("root_parent_url").alias("channel")).dropDuplicates(["target_hash"])
+    delays = r.join(p.where(F.col("channel").isNotNull() & (F.col("channel") != "<nil>")), "target_hash").select(
+        "channel", ((F.unix_micros(F.col("r_ts").cast("timestamp")) - F.unix_micros(F.col("p_ts").cast("timestamp"))) / 3.6e9).alias("d")
+    )
+    per = {}
+    for row in delays.collect():
+        per.setdefault(row.channel, []).append(row.d)
+    assert set(per) == set(got)
+    for channel, values in per.items():
+        values.sort()
+        n = len(values)
+        assert got[channel].n == n
+        for q, v in ((0.5, got[channel].p50), (0.9, got[channel].p90)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (channel, q)
