@@ -54,6 +54,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = True
     return True
 
 
+
 def read_batches(spark: SparkSession, root: str, before: int | None = None, schema=None) -> DataFrame | None:
     """All batches written under ``root`` (only ids below ``before`` when given)."""
     df = read_if_exists(spark, root, schema=None)
