@@ -54,15 +54,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = True
     return True
 
 
-
-def read_batches(spark: SparkSession, root: str, before: int | None = None, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """All batches written under ``root`` (only ids below ``before`` when given)."""
-    df = read_if_exists(spark, root, schema=None)
+    df = read_if_exists(spark, root)
     if df is None:
         return None
     if before is not None:
         df = df.where(F.col("batch") < before)
-    return df.drop("batch") if schema is None else df.select(*schema.fieldNames())
+    return df.drop("batch")
 
 
 def write_version(df: DataFrame, root: str, version: str) -> str:
