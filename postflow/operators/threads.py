@@ -19,8 +19,8 @@ def thread_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
     shuffle of the post table). Rounds are checkpointed to cut the lineage. A
     chain stops at a parent that is not a stored post (``complete`` false) or at
     a null parent (``complete`` true). Rows still moving after enough rounds to
-    cover every post lie on a link cycle; they stop where they are with
-    ``complete`` false.
+    cover every post lead into a link cycle; they are walked link by link and stop
+    before the first repeated post, with ``complete`` false.
     """
     p = distinct_posts(posts, ["hash", "parent_hash"]).select("hash", "parent_hash").checkpoint(eager=True)
     hashes = p.select(F.col("hash").alias("parent_hash"), F.lit(True).alias("parent_known"))
@@ -55,13 +55,40 @@ def thread_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
             F.when(moved, F.col("s_nxt")).otherwise(F.col("nxt")).alias("nxt"),
             F.when(moved, F.col("s_complete")).otherwise(F.col("complete")).alias("complete"),
         ).checkpoint(eager=True)
-    on_cycle = F.col("nxt").isNotNull()
-    return state.select(
-        "hash",
-        F.col("anc").alias("root_hash"),
-        F.col("depth").cast("int").alias("depth"),
-        F.when(on_cycle, F.lit(False)).otherwise(F.col("complete")).alias("complete"),
+    finished = state.where(F.col("nxt").isNull()).select(
+        "hash", F.col("anc").alias("root_hash"), F.col("depth").cast("int").alias("depth"), "complete"
     )
+    looping = state.where(F.col("nxt").isNotNull()).select("hash")
+    if looping.isEmpty():
+        return finished
+    return finished.unionByName(_walk_cycles(looping, p))
+
+
+def _walk_cycles(starts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Roots of posts whose parent links run into a cycle, one link per round.
+
+    Only such posts (rare) are walked. Each row keeps the posts it has visited and
+    stops before the first repeated post: that post's predecessor on the walk is
+    the root, the links followed are the depth, and the thread is not complete.
+    """
+    parent = posts.select(F.col("hash").alias("cur"), F.col("parent_hash").alias("step"))
+    walk = starts.select("hash", F.col("hash").alias("cur"), F.array("hash").alias("seen"), F.lit(0).alias("depth"))
+    done = None
+    while True:
+        moved = walk.join(parent, "cur", "left")
+        stop = F.col("step").isNull() | F.array_contains("seen", F.col("step"))
+        ended = moved.where(stop).select(
+            "hash", F.col("cur").alias("root_hash"), F.col("depth").cast("int").alias("depth"), F.lit(False).alias("complete")
+        )
+        done = ended if done is None else done.unionByName(ended)
+        walk = (
+            moved.where(~stop)
+            .select("hash", F.col("step").alias("cur"), F.array_append("seen", F.col("step")).alias("seen"), (F.col("depth") + 1).alias("depth"))
+            .checkpoint(eager=True)
+        )
+        if walk.isEmpty():
+            return done.checkpoint(eager=True)
+        done = done.checkpoint(eager=True)
 
 
 def thread_sizes(posts: DataFrame, roots: DataFrame | None = None) -> DataFrame:

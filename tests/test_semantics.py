@@ -208,3 +208,24 @@ def test_delay_quantiles_rank_error(spark):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1, (channel, q)
+
+
+def test_thread_roots_with_cycles(spark):
+    from postflow.operators.threads import thread_roots
+
+    # made-up reply links: a chain r <- x <- y, a dangling reply, and a cycle a -> b -> a entered from c
+    posts = spark.createDataFrame(
+        [("r", None), ("x", "r"), ("y", "x"), ("d", "missing"), ("a", "b"), ("b", "a"), ("c", "a"), ("s", "s")],
+        "hash string, parent_hash string",
+    )
+    got = {r.hash: (r.root_hash, r.depth, r.complete) for r in thread_roots(posts).collect()}
+    assert got == {
+        "r": ("r", 0, True),
+        "x": ("r", 1, True),
+        "y": ("r", 2, True),
+        "d": ("d", 0, False),
+        "a": ("b", 1, False),
+        "b": ("a", 1, False),
+        "c": ("b", 2, False),
+        "s": ("s", 0, False),
+    }
