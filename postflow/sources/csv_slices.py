@@ -4,7 +4,8 @@ Spark's CSV defaults escape with a backslash and trim blanks on write; these
 options quote fields that need it, double embedded quotes, keep blanks, write null as an
 empty field and an empty string as ``""``, and keep timestamps to the microsecond.
 On read, Spark would turn both kinds of empty field into null, so a quoted empty
-field is read as a NUL marker first and mapped back to the empty string.
+field is read as a NUL marker first and mapped back to the empty string (a value
+that is exactly one NUL character therefore reads back empty).
 """
 
 from __future__ import annotations
