@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postflow.operators import activity, engagement
 from postflow.plans import reports
