@@ -69,7 +69,8 @@ def _training(docs: DataFrame, post_labels: DataFrame, column: str) -> DataFrame
     return docs.join(labels, "doc_id").where(F.col("label").isNotNull())
 
 
-def language_tokens(text) -> F.Column:
+def text_tokens(text) -> F.Column:
+    """Words and boundary-padded character trigrams, tagged so the two kinds never collide."""
     return F.concat(
         F.transform(T.word_tokens(text), lambda w: F.concat(F.lit("w:"), w)),
         F.transform(T.char_ngrams(text, 3), lambda g: F.concat(F.lit("c:"), g)),
@@ -83,8 +84,8 @@ def detect_language(posts: DataFrame, post_labels: DataFrame, training_posts: Da
     ``posts``). Texts without letters get null; a text with letters but no known
     token gets the most common language.
     """
-    docs = _docs(posts, language_tokens).persist()
-    train_docs = docs if training_posts is None else _docs(training_posts, language_tokens)
+    docs = _docs(posts, text_tokens).persist()
+    train_docs = docs if training_posts is None else _docs(training_posts, text_tokens)
     nb = train_naive_bayes(_training(train_docs, post_labels, "lang"))
     pred = predict_naive_bayes(nb, docs.where(T.has_letters("text")))
     out = docs.select("doc_id", "text").join(pred, "doc_id", "left")
@@ -92,24 +93,20 @@ def detect_language(posts: DataFrame, post_labels: DataFrame, training_posts: Da
     return out.select(F.col("doc_id").alias("hash"), lang.cast("string").alias("lang"))
 
 
-def topical_tokens(text) -> F.Column:
-    return T.word_tokens(text)
-
-
 def assign_category_topic(
-    posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.5, training_posts: DataFrame | None = None
+    posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.8, training_posts: DataFrame | None = None
 ) -> DataFrame:
-    """Category (0..11) and topic (0..47) of every post from word Naive Bayes.
+    """Category (0..11) and topic (0..47) of every post from word and trigram Naive Bayes.
 
-    Trained on the current labels of ``training_posts`` (default: ``posts``). Each
-    is null (the model abstains) when the text has no known word or the winning
-    class's posterior is below ``min_prob``.
+    Trained on the current labels of ``training_posts`` (default: ``posts``) with
+    add-one smoothing. Each is null (the model abstains) when the text has no known
+    token or the winning class's posterior is below ``min_prob``.
     """
-    docs = _docs(posts, topical_tokens).persist()
-    train_docs = docs if training_posts is None else _docs(training_posts, topical_tokens)
+    docs = _docs(posts, text_tokens).persist()
+    train_docs = docs if training_posts is None else _docs(training_posts, text_tokens)
     out = docs.select(F.col("doc_id"))
     for column in ("category", "topic"):
-        nb = train_naive_bayes(_training(train_docs, post_labels, column))
+        nb = train_naive_bayes(_training(train_docs, post_labels, column), alpha=1.0)
         pred = predict_naive_bayes(nb, docs).select(
             "doc_id", F.when(F.col("prob") >= min_prob, F.col("label")).cast("bigint").alias(column)
         )
