@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from postflow.functions.time import SLICE_HOURS, add_hours, slice_start, slice_tag, tag_to_start
-from postflow.operators import activity, engagement, features
+from postflow.functions import text as T
+from postflow.operators import activity, engagement, enrich, features
 from postflow.operators.merge import increment_counters
 from postflow.operators.posts import distinct_posts
 from postflow.session import run_dir
@@ -316,9 +317,6 @@ def slice_enrichment(
     as its partition of ``out/labels`` (a replay replaces both). Returns the
     published feature rows.
     """
-    from postflow.functions import text as T
-    from postflow.operators import enrich
-
     posts = read_table(spark, data_dir, "posts")
     post_labels = read_table(spark, data_dir, "post_labels")
     start = start or _latest_slice(posts)
