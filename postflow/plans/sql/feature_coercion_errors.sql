@@ -8,8 +8,8 @@ x AS (
              OR (cat IS NOT NULL AND TRY_CAST(cat AS DOUBLE) IS NULL)
              OR (top IS NOT NULL AND TRY_CAST(top AS DOUBLE) IS NULL) AS bad_text
     FROM f)
-SELECT slice, count(*) AS n_rows, count_if(null_fid) AS null_fid, count_if(fractional) AS fractional,
-       count_if(bad_text) AS bad_text
+SELECT slice, count(*) AS n_rows, CAST(count_if(null_fid) AS BIGINT) AS null_fid, CAST(count_if(fractional) AS BIGINT) AS fractional,
+       CAST(count_if(bad_text) AS BIGINT) AS bad_text
 FROM x
 GROUP BY slice
 HAVING count_if(null_fid) + count_if(fractional) + count_if(bad_text) > 0
