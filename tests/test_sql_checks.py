@@ -58,3 +58,20 @@ def test_slice_extract_lands_latest_slice(spark):
 def test_slice_extract_refuses_small_slice(spark):
     with pytest.raises(slices.SliceTooSmall):
         slices.slice_extract_land(spark, f"{data_root()}/sf0.01", min_rows=1000)
+
+
+DUCKDB_TYPE = {
+    "bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP",
+    "timestamp": "TIMESTAMP WITH TIME ZONE", "date": "DATE", "double": "DOUBLE", "boolean": "BOOLEAN",
+    "array<string>": "VARCHAR[]",
+}
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_sql_column_types_match_job(spark, name):
+    data_dir = f"{data_root()}/sf0.001"
+    schema = job(name)(spark, data_dir).schema
+    rel = duck(data_dir).sql(sql.load(name))
+    types = dict(zip(rel.columns, (str(t) for t in rel.types)))
+    for field in schema.fields:
+        assert types.get(field.name) == DUCKDB_TYPE[field.dataType.simpleString()], (name, field.name)
