@@ -12,6 +12,7 @@ from postflow.functions.time import parse_wall_clock, slice_start, slice_tag
 from postflow.operators import activity, engagement, features, merge
 from postflow.operators.ranking import global_row_number
 from postflow.plans import slices
+from postflow.sources.csv_slices import read_csv_slices
 from postflow.sources.tables import read_table
 from tests.conftest import data_root, scratch
 
@@ -229,3 +230,16 @@ def test_thread_roots_with_cycles(spark):
         "c": ("b", 2, False),
         "s": ("s", 0, False),
     }
+
+
+def test_slice_landing_replay_replaces_the_slice(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    out = scratch()
+    start = dt.datetime(2025, 11, 20, 10)
+    first = slices.slice_extract_land(spark, data_dir, start, min_rows=1, out_dir=out).count()
+    again = slices.slice_extract_land(spark, data_dir, start, min_rows=1, out_dir=out).count()
+    other = slices.slice_extract_land(spark, data_dir, start + dt.timedelta(hours=2), min_rows=1, out_dir=out).count()
+    landed = read_csv_slices(spark, out, slices.SLICE_POST_SCHEMA)
+    assert first == again
+    assert landed.where(F.col("slice") == "2025-11-20-10").count() == first
+    assert landed.where(F.col("slice") == "2025-11-20-12").count() == other
