@@ -243,3 +243,14 @@ def test_slice_landing_replay_replaces_the_slice(spark):
     assert first == again
     assert landed.where(F.col("slice") == "2025-11-20-10").count() == first
     assert landed.where(F.col("slice") == "2025-11-20-12").count() == other
+
+
+def test_feature_publish_replay_replaces_partitions(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    out = scratch()
+    first = sorted(map(tuple, slices.feature_push(spark, data_dir, out_dir=out).collect()), key=str)
+    again = sorted(map(tuple, slices.feature_push(spark, data_dir, out_dir=out).collect()), key=str)
+    assert first == again
+    errors = spark.read.parquet(f"{out}/feature_errors")
+    assert errors.count() == errors.select("slice").distinct().count() > 0
+    assert errors.where(F.col("reason") == "").count() == 0
