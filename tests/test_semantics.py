@@ -254,3 +254,13 @@ def test_feature_publish_replay_replaces_partitions(spark):
     errors = spark.read.parquet(f"{out}/feature_errors")
     assert errors.count() == errors.select("slice").distinct().count() > 0
     assert errors.where(F.col("reason") == "").count() == 0
+
+
+def test_history_backfill_replay_keeps_one_row_per_key(spark):
+    data_dir = f"{data_root()}/sf0.01"
+    out = scratch()
+    as_of = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    first = slices.channel_history_backfill(spark, data_dir, as_of, out).count()
+    again = slices.channel_history_backfill(spark, data_dir, as_of, out)
+    assert again.count() == first == again.select("channel", "slice_start").distinct().count()
+    assert again.select("counted_at").distinct().count() == 1
