@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.llm import byte_pairs, chat_format, line_dedup, quality_rules, token_files
+from postflow.llm import byte_pairs, chat_format, decontamination, line_dedup, quality_rules, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and the bytes they decode to, as digests."""
     return byte_pairs.token_digests(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in every document, and the items they come from."""
+    return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
