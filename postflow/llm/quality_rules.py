@@ -38,16 +38,10 @@ COLUMNS = (
 )
 
 
-def _salted(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hashes that only repeat within a row."""
-    rows = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
-    return words.mix(hashes + rows * np.uint64(0x9E3779B97F4A7C15))
-
-
 def repeated_words(found: words.Words, size: int = REPEAT_WINDOW) -> np.ndarray:
     """Marks the words inside windows of ``size`` words that occur twice or more in their text."""
     hashes, rows = words.window_hashes(found.hashes(), found.rows, size)
-    twice = pd.Series(_salted(hashes, rows)).duplicated(keep=False).to_numpy()
+    twice = pd.Series(words.by_row(hashes, rows)).duplicated(keep=False).to_numpy()
     starts = np.arange(len(hashes)) + np.repeat(found.rows[:-1] - rows[:-1], np.diff(rows))
     steps = np.zeros(len(found.starts) + 1, dtype=np.int32)
     np.add.at(steps, starts[twice], 1)
@@ -63,7 +57,7 @@ def repeated_lines(data: np.ndarray, offsets: np.ndarray, found: words.Words) ->
     filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
     starts, ends = starts[filled], ends[filled]
     rows = np.searchsorted(starts, offsets)
-    again = pd.Series(_salted(words.span_hashes(data, starts, ends), rows)).duplicated().to_numpy()
+    again = pd.Series(words.by_row(words.span_hashes(data, starts, ends), rows)).duplicated().to_numpy()
     return words.count_by_row(again, rows)
 
 

@@ -6,7 +6,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.llm import byte_pairs, chat_format, decontamination, line_dedup, quality_rules, token_files
+from postflow.llm import (
+    byte_pairs,
+    chat_format,
+    decontamination,
+    line_dedup,
+    near_dedup,
+    quality_classifier,
+    quality_rules,
+    token_files,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +56,18 @@ def byte_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, and the items they come from."""
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and the one document kept of each."""
+    return near_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones."""
+    return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones."""
+    return quality_classifier.quality_score_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -1,0 +1,14 @@
+"""Intermediate results written to the shared folder, so that they outlive any executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from postflow.session import run_dir
+
+
+def save(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and read it back, with a short plan."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

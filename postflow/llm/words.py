@@ -132,12 +132,22 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
-def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of ``size`` consecutive words within a text, and the texts' offsets in them."""
-    counts = np.maximum(np.diff(rows) - size + 1, 0)
+def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int, whole_short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of ``size`` consecutive words within a text, and the texts' offsets in them.
+
+    With ``whole_short``, a text of fewer words, but not none, is one window.
+    """
+    lengths = np.diff(rows)
+    counts = np.maximum(lengths - size + 1, (lengths > 0) if whole_short else 0)
     out = np.concatenate([[0], np.cumsum(counts)])
     starts = np.arange(out[-1]) + np.repeat(rows[:-1] - out[:-1], counts)
-    return _value_hashes(hashes, starts, starts + size), out
+    return _value_hashes(hashes, starts, starts + np.repeat(np.minimum(lengths, size), counts)), out
+
+
+def by_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The hashes changed so that they are only equal within a row."""
+    number = np.repeat(np.arange(len(rows) - 1, dtype=np.uint64), np.diff(rows))
+    return mix(hashes + number * np.uint64(_BASE))
 
 
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
