@@ -9,11 +9,11 @@ from postflow.llm.tables import save
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node that each linked node can reach.
+    """The smallest node that each linked node reaches.
 
     ``links`` has long columns ``a`` and ``b``; direction, repeats and loops do not matter, nor
     do null ends, which link nothing. Returns ``node`` and ``component``, one row for each node
-    with a link to another. Large and small stars alternate until nothing changes, which takes
+    that reaches a smaller one. Large and small stars alternate until nothing changes, which takes
     about log(nodes) rounds; a node's links are only ever reduced to their minimum, never
     gathered, and each round is written to the shared folder.
     """

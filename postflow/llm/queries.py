@@ -14,6 +14,7 @@ from postflow.llm import (
     near_dedup,
     quality_classifier,
     quality_rules,
+    substring_dedup,
     token_files,
     toxicity,
 )
@@ -71,3 +72,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labelled ones."""
     return quality_classifier.quality_score_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from every document because they lie in passages found elsewhere too."""
+    return substring_dedup.passage_report(_table(spark, data_dir, "documents"))

@@ -52,8 +52,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def _value_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of ``values[start:end]`` for each span; spans are in order of start."""
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``values[start:end]`` for each span; spans are in order of start and of end."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):
@@ -104,7 +104,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         low = int(starts[at])
         to = max(at + 1, int(np.searchsorted(ends, low + BLOCK, side="right")))
         part = _BYTE_VALUE[data[low : int(ends[to - 1])]]
-        out[at:to] = _value_hashes(part, starts[at:to] - low, ends[at:to] - low)
+        out[at:to] = run_hashes(part, starts[at:to] - low, ends[at:to] - low)
         at = to
     return out
 
@@ -141,7 +141,7 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, size: int, whole_short:
     counts = np.maximum(lengths - size + 1, (lengths > 0) if whole_short else 0)
     out = np.concatenate([[0], np.cumsum(counts)])
     starts = np.arange(out[-1]) + np.repeat(rows[:-1] - out[:-1], counts)
-    return _value_hashes(hashes, starts, starts + np.repeat(np.minimum(lengths, size), counts)), out
+    return run_hashes(hashes, starts, starts + np.repeat(np.minimum(lengths, size), counts)), out
 
 
 def by_row(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -162,6 +162,22 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 * BLOCK)
         at = to
 
 
+def join_words(found: Words, chosen: np.ndarray) -> pa.Array:
+    """Each text's chosen words, joined by one space."""
+    picks = np.flatnonzero(chosen)
+    rows = np.searchsorted(picks, found.rows)
+    sizes = found.ends[picks] - found.starts[picks]
+    # Each word takes a place more for the space before it, but for the first of a text.
+    gaps = np.ones(len(picks), dtype=np.int64)
+    gaps[rows[:-1][np.diff(rows) > 0]] = 0
+    ends = np.cumsum(sizes + gaps)
+    out = np.full(int(ends[-1]) if len(picks) else 0, 0x20, dtype=np.uint8)
+    inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out[np.repeat(ends - sizes, sizes) + inner] = found.data[np.repeat(found.starts[picks], sizes) + inner]
+    offsets = np.concatenate([[0], ends])[rows]
+    return pa.Array.from_buffers(pa.large_string(), len(rows) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)]).cast(pa.string())
+
+
 def count_by_row(marks: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """How many of each row's ``marks[offsets[i]:offsets[i + 1]]`` are set."""
     total = np.concatenate([[0], np.cumsum(marks)])
