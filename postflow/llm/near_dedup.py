@@ -3,9 +3,9 @@
 Documents with equal shingle sets are one class from the start. Classes that share a MinHash
 band are candidates; an odd sketch, the parity bitmap of all MinHash samples, estimates their
 similarity from the bits in which two bitmaps differ, and only promising pairs are compared
-on their full sets. First every class is compared with one near member of its buckets, which
-joins groups of any size with one comparison a class. Afterwards only buckets that still
-hold several groups need pairs between these.
+on their full sets. A few times, every class is compared with the nearest of its buckets'
+leaders, which joins groups of any size with one comparison a class and turn. Afterwards only
+buckets that still hold several groups need pairs between these.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ SHINGLE_WORDS = 5
 #: A pair of similarity 0.85 shares none of the bands with a probability below 0.0001.
 BANDS, BAND_ROWS = 16, 5
 #: Samples in the odd sketch; the first BANDS * BAND_ROWS of them make the bands.
-SAMPLES = 256
-SKETCH_BITS = 512
+SAMPLES = 512
+SKETCH_BITS = 1024
+#: Times that every bucket gets a new leader before the remaining groups are compared in full.
+TURNS = 3
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -36,7 +38,7 @@ _SHIFTS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
 _BAND_FACTORS = _rng.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 
 
-def sketch_limit(percent: int, sigmas: float = 5.0) -> int:
+def sketch_limit(percent: int, sigmas: float = 4.0) -> int:
     """Most differing sketch bits of pairs with at least this similarity, but for rare accidents.
 
     Each sample that differs flips two bits, some of which fall on each other.
@@ -134,44 +136,61 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def find_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all classes which similar pairs connect; not every pair is listed.
+def _nearest_leaders(members: DataFrame, sketches: DataFrame, turn: int, limit: int) -> DataFrame:
+    """For each class, the most similar leader of its buckets, if that is in another group.
 
-    ``classes``: ``doc_id``, ``bands`` and ``sketch`` of one document for each distinct set.
+    A bucket's leader changes with the turn, and buckets choose theirs by different orders, so
+    that a class in several buckets meets several leaders.
     """
-    limit = sketch_limit(percent)
-    keyed = classes.select("doc_id", F.explode("bands").alias("key"))
-    # A different member leads each bucket, so that a class meets several leaders and picks the nearest.
-    leaders = keyed.groupBy("key").agg(F.min(F.col("doc_id").bitwiseXOR(F.col("key"))).alias("first"), F.count("*").alias("n"))
-    leaders = leaders.where("n > 1").select("key", F.col("first").bitwiseXOR(F.col("key")).alias("leader"))
-    shared = save(keyed.join(leaders, "key"), "shared_buckets")
-    members = shared.select("doc_id").distinct()
-    sketches = save(classes.select("doc_id", "sketch").join(members, "doc_id", "left_semi"), "sketches")
-    texts = save(docs.select("doc_id", "text").join(members, "doc_id", "left_semi"), "candidate_texts")
-
-    led = shared.where("doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
+    order = F.xxhash64("key", F.lit(turn))
+    leaders = members.groupBy("key").agg(
+        F.min(F.col("doc_id").bitwiseXOR(order)).alias("first"), F.min_by("component", F.col("doc_id").bitwiseXOR(order)).alias("leader_component")
+    )
+    leaders = leaders.select("key", F.col("first").bitwiseXOR(order).alias("b"), "leader_component")
+    led = members.join(leaders, "key").where("component != leader_component").select(F.col("doc_id").alias("a"), "b").distinct()
     near = (
         led.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
         .select("a", "b", sketch_distance("sketch_a", "sketch_b").alias("distance"))
-        .where(F.col("distance") <= limit)
     )
-    nearest = near.groupBy("a").agg(F.min_by("b", "distance").alias("b"))
-    first = save(confirm(nearest, texts, percent), "first_links")
+    return near.where(F.col("distance") <= limit).groupBy("a").agg(F.min_by("b", "distance").alias("b"))
 
-    groups = connected_components(first)
-    placed = shared.join(groups, shared.doc_id == groups.node, "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several groups, with their groups so far."""
+    groups = connected_components(links)
+    placed = members.join(groups, members.doc_id == groups.node, "left").select("key", "doc_id", F.coalesce(groups.component, "doc_id").alias("component"))
     placed = save(placed, "placed")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_ = placed.join(split, "key").join(sketches, "doc_id")
-    side = lambda x: open_.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "sketch")])
+    return save(placed.join(split, "key"), "open_buckets")
+
+
+def find_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all classes which similar pairs connect; not every pair is listed.
+
+    ``classes``: ``doc_id``, ``bands`` and ``sketch`` of one document for each distinct set.
+    """
+    limit = sketch_limit(percent)
+    keyed = classes.select("doc_id", F.explode("bands").alias("key"))
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    members = save(keyed.join(shared, "key").withColumn("component", F.col("doc_id")), "shared_buckets")
+    ids = members.select("doc_id").distinct()
+    sketches = save(classes.select("doc_id", "sketch").join(ids, "doc_id", "left_semi"), "sketches")
+    texts = save(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "candidate_texts")
+
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    for turn in range(TURNS):
+        links = links.union(save(confirm(_nearest_leaders(members, sketches, turn, limit), texts, percent), "links"))
+        members = _open_buckets(members, links)
+    described = members.join(sketches, "doc_id")
+    side = lambda x: described.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "sketch")])
     across = (
         side("a").join(side("b"), "key")
         .where((F.col("component_a") < F.col("component_b")) & (sketch_distance("sketch_a", "sketch_b") <= limit))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
-    return first.union(confirm(across, texts, percent))
+    return links.union(confirm(across, texts, percent))
 
 
 def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
