@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.llm.tables import save
+
 WHITE_SPACE = " \t\n\u000b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -36,7 +38,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .select("doc_id", "text_hash", "pos", F.xxhash64("key").alias("h1"), F.hash("key").alias("h2"))
     )
     holders = lines.groupBy("h1", "h2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-    repeated = holders.where("keeper < last").select("h1", "h2", "keeper")
+    # Written first: the join below can then split the rows of a line that very many documents hold.
+    repeated = save(holders.where("keeper < last").select("h1", "h2", "keeper"), "repeated_lines")
     dropped = (
         lines.join(repeated, ["h1", "h2"])
         .where("doc_id > keeper")

@@ -172,7 +172,7 @@ def find_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """
     limit = sketch_limit(percent)
     keyed = classes.select("doc_id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+    shared = save(keyed.groupBy("key").count().where("count > 1").select("key"), "shared_keys")
     members = save(keyed.join(shared, "key").withColumn("component", F.col("doc_id")), "shared_buckets")
     ids = members.select("doc_id").distinct()
     sketches = save(classes.select("doc_id", "sketch").join(ids, "doc_id", "left_semi"), "sketches")

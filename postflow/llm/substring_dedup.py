@@ -102,7 +102,8 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Word ranges (``start``, ``end``) of each text that repeated windows cover; they may overlap."""
     segments = save(corpus_segments(texts, window), "segments")
     shared = segments.groupBy("anchor").agg(F.count("*").alias("copies"), F.min("content").alias("low"), F.max("content").alias("high"))
-    shared = shared.where("copies > 1").select("anchor", (F.col("low") < F.col("high")).alias("varied"))
+    # Written first: the joins with such counts can then split the rows of a very frequent anchor.
+    shared = save(shared.where("copies > 1").select("anchor", (F.col("low") < F.col("high")).alias("varied")), "shared_anchors")
     segments = save(segments.join(shared, "anchor"), "shared_segments")
     # One occurrence stands for all segments of equal content; n is the same for all of them.
     kinds = segments.groupBy("anchor", "content", "varied").agg(
@@ -115,6 +116,7 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     open_ = open_.select(*ROW, F.col("open.start").alias("starts"), F.col("open.n").alias("sizes"))
     windows = save(segment_windows(texts.join(open_, ROW), window), "windows")
     again = windows.groupBy("window").agg(F.count("*").alias("copies")).where("copies > 1").select("window")
+    again = save(again, "repeated_windows")
     single = windows.join(again, "window")
     return whole.select(*ROW, "start", (F.col("start") + F.col("n") + window - 1).alias("end")).union(
         single.select(*ROW, "start", (F.col("start") + window).alias("end"))
