@@ -6,23 +6,25 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.llm.tables import save
+
 
 def held_out() -> Column:
     """A fixed fifth of all documents, by a hash of their id; rows without an id are held out too."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of labelled documents that are not held out; equal texts count once."""
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    rows = docs.select("doc_id", "text").where(~held_out()).join(known, "doc_id")
-    return rows.where("text is not null").groupBy("text").agg(F.max("label").alias("label"))
-
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of labelled documents that are not held out.
 
-def sample_rows(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows of each label, chosen by a hash of their text."""
-    by_hash = rows.withColumn("place", F.xxhash64("text"))
-    return by_hash.where("label = 0").orderBy("place").limit(most).union(by_hash.where("label = 1").orderBy("place").limit(most)).drop("place")
+    At most ``most`` documents of each label are taken, by a hash of their id. Only their ids are
+    broadcast, so no text is shuffled to find them. Equal texts count once.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(~held_out())
+    known = known.withColumn("place", F.xxhash64("doc_id"))
+    chosen = [known.where(F.col("label") == x).orderBy("place").limit(most).drop("place") for x in (0, 1)]
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    return save(rows.where("text is not null").groupBy("text").agg(F.max("label").alias("label")), "training_rows")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:

@@ -64,7 +64,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROW
     Half of them make the dictionaries and the other half calibrate the score, as a text that
     is in a dictionary compresses too well. Without labels every score is 0.5.
     """
-    rows = labelled.sample_rows(labelled.training_rows(docs, labels, "quality"), most).toPandas()
+    rows = labelled.training_rows(docs, labels, "quality", most).orderBy(F.xxhash64("text")).toPandas()
     texts = [x.encode("utf-8", "replace") for x in rows["text"]]
     label = rows["label"].to_numpy(float)
     parts = {x: [t for t, y in zip(texts, label) if y == x] for x in (0, 1)}
