@@ -80,5 +80,4 @@ def as_utc_instant(ntz) -> Column:
 
 def parse_wall_clock(text) -> Column:
     """ISO-8601 text to ``timestamp_ntz``; a zone suffix is ignored, bad text gives null."""
-    stripped = F.regexp_replace(_col(text), r"(Z|z|[+-]\d{2}(:?\d{2})?)$", "")
-    return stripped.try_cast("timestamp_ntz")
+    return _col(text).try_cast("timestamp_ntz")

@@ -6,7 +6,7 @@ document's tokens, joins them to the model and sums the arrays per document, so
 both steps scale with the data and nothing is collected but the class list and
 per-class totals (a handful of numbers). Hot tokens (present in most documents)
 meet a single model row; adaptive execution splits such skewed join partitions,
-and a small model is broadcast after a size check.
+and broadcasts a model whose measured size is small.
 """
 
 from __future__ import annotations
@@ -17,12 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.joins import broadcast_if_small
-
-# The model is broadcast only while tokens x classes stays under this many doubles
-# (64 MB); a larger vocabulary is joined with a shuffle instead.
-MODEL_BROADCAST_VALUES = 8_000_000
-
 
 @dataclass
 class NaiveBayes:
@@ -56,8 +50,7 @@ def train_naive_bayes(docs: DataFrame, alpha: float = 0.5) -> NaiveBayes:
 def predict_naive_bayes(nb: NaiveBayes, docs: DataFrame) -> DataFrame:
     """Score ``docs(doc_id, tokens)``: ``(doc_id, label, prob)``; docs with no known token get no row."""
     k = len(nb.classes)
-    model = broadcast_if_small(nb.model, max(MODEL_BROADCAST_VALUES // max(k, 1), 1))
-    hits = docs.select("doc_id", F.explode("tokens").alias("token")).join(model, "token")
+    hits = docs.select("doc_id", F.explode("tokens").alias("token")).join(nb.model, "token")
     sums = hits.groupBy("doc_id").agg(*[F.sum(F.col("lp")[i]).alias(f"s{i}") for i in range(k)])
     scores = F.array(*[F.col(f"s{i}") + F.lit(nb.log_priors[i]) for i in range(k)])
     classes = F.array(*[F.lit(c) for c in nb.classes])

@@ -24,21 +24,17 @@ def measure_engagement(cohort: DataFrame, posts: DataFrame, reactions: DataFrame
     posts whose parent is the cohort post; likes and recasts are distinct users per
     type. With ``arrival_limit`` the cohort also has ``arrive_by`` and only rows that
     arrived (``ingested_at``) before it count, which is what a run at the cut-off
-    could have seen. Reactions are collapsed to one row per reaction before the join
-    unless arrival times matter; a viral post's join skew is split by adaptive
-    execution.
+    could have seen. Stored rows are joined to the cohort first and repeats collapse
+    afterwards, so only the few rows about the cohort are aggregated; a viral post's
+    join skew is split by adaptive execution.
     """
     c = cohort.select("hash", "cutoff", *(["arrive_by"] if arrival_limit else []))
+    arrival = ["ingested_at"] if arrival_limit else []
     before_cutoff = F.col("ts") < F.col("cutoff")
     if arrival_limit:
         before_cutoff = before_cutoff & (F.col("ingested_at") < F.col("arrive_by"))
-        replies = posts.select("hash", "parent_hash", "ts", "ingested_at")
-        reacts = reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")
-    else:
-        replies = distinct_posts(posts, ["hash", "parent_hash", "ts"])
-        reacts = distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")).select(
-            "target_hash", "fid", "reaction_type", F.col("first_ts").alias("ts")
-        )
+    replies = posts.select("hash", "parent_hash", "ts", *arrival)
+    reacts = reactions.select("target_hash", "fid", "reaction_type", "ts", *arrival)
     reply_counts = (
         replies.join(c.withColumnRenamed("hash", "parent_hash"), "parent_hash")
         .where(before_cutoff)

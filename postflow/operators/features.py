@@ -29,12 +29,13 @@ def coerce_feature_rows(rows: DataFrame) -> DataFrame:
 
     Adds typed ``fid``, ``category``, ``topic``, ``lang``, ``score`` and the flags
     ``null_fid`` (empty fid), ``fractional`` (category or topic not a whole number)
-    and ``bad_text`` (fid, category or topic that is not decimal text).
+    and ``bad_text`` (fid, category or topic that is not decimal
+    text, or beyond the range of a bigint).
     """
     fid, cat, top = (_empty_to_null(c) for c in ("fid", "category", "topic"))
 
     def is_bad(x: F.Column) -> F.Column:
-        return x.isNotNull() & ~x.rlike(DECIMAL_TEXT)
+        return x.isNotNull() & (~x.rlike(DECIMAL_TEXT) | _integer_part(x).isNull())
 
     def is_fraction(x: F.Column) -> F.Column:
         return x.isNotNull() & x.rlike(DECIMAL_TEXT) & ~x.rlike(INTEGRAL_TEXT)

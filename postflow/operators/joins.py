@@ -1,27 +1,14 @@
-"""Join helpers with explicit size checks."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables below this many rows are shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; a larger side is left to the
-    planner (sort-merge join, or adaptive conversion once its size is measured).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def channel_ids(channels: DataFrame) -> DataFrame:
     """``(channel_id, url)`` pairs; a renamed channel's URL maps to both of its ids."""
-    return broadcast_if_small(
+    return (
         channels.select(F.col("id").alias("channel_id"), F.col("url").alias("channel"))
         .where(F.col("channel").isNotNull())
         .dropDuplicates(["channel_id", "channel"])

@@ -20,13 +20,13 @@ def clean_posts(posts: DataFrame) -> DataFrame:
 def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One cleaned row per hash.
 
-    Rows sharing a hash are re-deliveries identical in every column, so any copy
-    stands for the post. ``dropDuplicates`` is an aggregate with map-side partial
-    merging, so a hash delivered millions of times does not land on one task.
-    Select ``columns`` first so the scan reads only what the caller needs.
+    Rows sharing a hash are re-deliveries identical in every column, so the distinct rows
+    are the posts. That is a hash aggregate with map-side partial merging: nothing is sorted,
+    a hash delivered millions of times does not land on one task, and filters on the columns
+    move below the shuffle. Select ``columns`` first so the scan reads only what is needed.
     """
     cols = list(dict.fromkeys(["hash", *(columns or posts.columns)]))
-    return clean_posts(posts.select(*cols)).dropDuplicates(["hash"])
+    return clean_posts(posts.select(*cols)).distinct()
 
 
 def with_channel(posts: DataFrame) -> DataFrame:

@@ -2,66 +2,43 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.posts import distinct_posts
+from postflow.sources.sinks import save
 
 
-def thread_roots(posts: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def thread_roots(posts: DataFrame) -> DataFrame:
     """Root hash, depth and completeness of every post, by pointer doubling.
 
-    Each row holds the furthest known ancestor ``anc`` at distance ``depth``; one
-    round joins every unfinished row with its ancestor's row, which doubles the
-    distance covered, so a chain of length d needs about log2(d) rounds (each one
-    shuffle of the post table). Rounds are checkpointed to cut the lineage. A
-    chain stops at a parent that is not a stored post (``complete`` false) or at
-    a null parent (``complete`` true). Rows still moving after enough rounds to
-    cover every post lead into a link cycle; they are walked link by link and stop
-    before the first repeated post, with ``complete`` false.
+    Posts without a stored parent are the ends of all chains: complete with a null parent,
+    else not. Every other post points up, first at its parent. In each round the posts that
+    point at a finished one finish with it, and the others take over the pointer of the post
+    they point at, which doubles the distance: a chain of length d needs about log2(d) rounds.
+    Only unfinished posts are joined and written again. If a round finishes none, all that
+    are left lead into a link cycle; these are walked link by link and stop before the first
+    repeated post, with ``complete`` false.
     """
-    p = distinct_posts(posts, ["hash", "parent_hash"]).select("hash", "parent_hash").checkpoint(eager=True)
-    hashes = p.select(F.col("hash").alias("parent_hash"), F.lit(True).alias("parent_known"))
-    # state: hash, anc, depth, nxt (parent of anc if anc has a stored parent), complete
-    state = p.join(hashes, "parent_hash", "left").select(
-        "hash",
-        F.col("hash").alias("anc"),
-        F.lit(0).alias("depth"),
-        F.when(F.col("parent_known"), F.col("parent_hash")).alias("nxt"),
-        F.col("parent_hash").isNull().alias("complete"),
+    links = save(distinct_posts(posts, ["hash", "parent_hash"]).select("hash", "parent_hash"), "thread_links")
+    replies = links.where(F.col("parent_hash").isNotNull())
+    moving = replies.join(links.select(F.col("hash").alias("parent_hash")), "parent_hash")
+    moving = save(moving.select("hash", F.col("parent_hash").alias("up"), F.lit(1).cast("long").alias("depth")), "thread_steps")
+    finished = links.join(moving, "hash", "left_anti").select(
+        "hash", F.col("hash").alias("root_hash"), F.lit(0).cast("long").alias("depth"), F.col("parent_hash").isNull().alias("complete")
     )
-    state = state.checkpoint(eager=True)
-    if max_rounds is None:
-        n = max(p.count(), 2)
-        max_rounds = int(math.ceil(math.log2(n))) + 2
-    for _ in range(max_rounds):
-        if state.where(F.col("nxt").isNotNull()).isEmpty():
+    finished = save(finished, "thread_roots")
+    while not moving.isEmpty():
+        ends = finished.select(F.col("hash").alias("up"), "root_hash", F.col("depth").alias("more"), "complete")
+        new = save(moving.join(ends, "up").select("hash", "root_hash", (F.col("depth") + F.col("more")).alias("depth"), "complete"), "thread_roots")
+        if new.isEmpty():
+            finished = finished.unionByName(_walk_cycles(moving.select("hash"), links))
             break
-        step = state.select(
-            F.col("hash").alias("s_hash"),
-            F.col("anc").alias("s_anc"),
-            F.col("depth").alias("s_depth"),
-            F.col("nxt").alias("s_nxt"),
-            F.col("complete").alias("s_complete"),
-        )
-        joined = state.join(step, state["nxt"] == step["s_hash"], "left")
-        moved = F.col("s_hash").isNotNull()
-        state = joined.select(
-            "hash",
-            F.when(moved, F.col("s_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(moved, F.col("depth") + 1 + F.col("s_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(moved, F.col("s_nxt")).otherwise(F.col("nxt")).alias("nxt"),
-            F.when(moved, F.col("s_complete")).otherwise(F.col("complete")).alias("complete"),
-        ).checkpoint(eager=True)
-    finished = state.where(F.col("nxt").isNull()).select(
-        "hash", F.col("anc").alias("root_hash"), F.col("depth").cast("int").alias("depth"), "complete"
-    )
-    looping = state.where(F.col("nxt").isNotNull()).select("hash")
-    if looping.isEmpty():
-        return finished
-    return finished.unionByName(_walk_cycles(looping, p))
+        steps = moving.select(F.col("hash").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
+        rest = moving.join(new, "hash", "left_anti").join(steps, "up")
+        moving = save(rest.select("hash", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth")), "thread_steps")
+        finished = finished.unionByName(new)
+    return finished.withColumn("depth", F.col("depth").cast("int"))
 
 
 def _walk_cycles(starts: DataFrame, posts: DataFrame) -> DataFrame:

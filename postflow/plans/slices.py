@@ -1,8 +1,8 @@
 """Per-slice jobs: land a slice of posts as CSV, publish feature rows, update counters.
 
-State that a run changes (action counters, the bot's post table) is written as a
-new version computed from the previous one, and histories are written with
-dynamic partition overwrite by slice, so replaying a slice never counts twice.
+Histories are written with dynamic partition overwrite by slice, and the action counters
+are the original table plus the sum of all history, so slices may be run again, late or in
+a backfill and never count twice. The bot's post table is written as versions.
 Every job takes the folder of the input tables and, optionally, the folder for
 its written state (default: a fresh folder under ``spark.checkpoint.dir``).
 """
@@ -22,7 +22,7 @@ from postflow.operators.merge import increment_counters
 from postflow.operators.posts import distinct_posts
 from postflow.session import run_dir
 from postflow.sources.csv_slices import read_csv_slices, write_csv_slices
-from postflow.sources.sinks import read_if_exists, state_before, write_slices, write_version
+from postflow.sources.sinks import read_slices, state_before, write_slices, write_version
 from postflow.sources.tables import read_table
 
 ACTION_COLUMNS = ["action_id", "count_channel", "count_category", "count_casts"]
@@ -106,8 +106,9 @@ def feature_push(spark: SparkSession, data_dir: str, slice_tag_: str | None = No
     """Publish feature rows of slices that convert cleanly; report the slices that do not.
 
     Failing slices go to ``out/feature_errors`` with their problem counts; passing
-    slices are written to ``out/features`` one partition per slice (a replay of a
-    slice replaces its partition). Returns the published rows.
+    slices are written to ``out/features`` one partition per slice. A replay of a slice
+    replaces its partition in both, also by none. Returns the published rows, of the one
+    slice if a tag is given.
     """
     rows = read_table(spark, data_dir, "feature_rows")
     if slice_tag_ is not None:
@@ -123,54 +124,64 @@ def feature_push(spark: SparkSession, data_dir: str, slice_tag_: str | None = No
             F.when(F.col("bad_text") > 0, F.lit("non-numeric text")),
         )
         write_slices(
-            status.where(~F.col("passed")).drop("passed").withColumn("reason", reasons), f"{out}/feature_errors"
+            status.where(~F.col("passed")).drop("passed").withColumn("reason", reasons),
+            f"{out}/feature_errors",
+            scope=status,
         )
         published = typed.join(status.where("passed").select("slice"), "slice", "left_semi").select(
             *features.FEATURE_COLUMNS
         )
-        write_slices(published, f"{out}/features")
+        write_slices(published, f"{out}/features", scope=status)
     finally:
         typed.unpersist()
-    df = read_if_exists(spark, f"{out}/features")
-    return df.select(*features.FEATURE_COLUMNS) if df is not None else published.limit(0)
+    df = read_slices(spark, f"{out}/features", "fid")
+    if df is None:
+        return published.limit(0)
+    if slice_tag_ is not None:
+        df = df.where(F.col("slice") == slice_tag_)
+    return df.select(*features.FEATURE_COLUMNS)
 
 
-# ---- versioned action state -------------------------------------------------
+# ---- action counters: the original table plus the history of all slices ---------
 
 
 def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scheduled_actions").select(*ACTION_COLUMNS)
 
 
-def apply_channel_slice(
-    spark: SparkSession, data_dir: str, start: dt.datetime, as_of: dt.datetime, state_dir: str
-) -> DataFrame:
-    """Channel step of a slice: history rows for known channels, then counter increments."""
-    posts = read_table(spark, data_dir, "posts")
-    channels = read_table(spark, data_dir, "channels")
-    counts = activity.channel_id_slice_counts(_slice_posts(posts, start), channels)
+def _one_slice(spark: SparkSession, start: dt.datetime) -> DataFrame:
+    return spark.createDataFrame([(_tag(start),)], "slice string")
+
+
+def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope: DataFrame, as_of: dt.datetime, out_dir: str) -> None:
+    """Write the channel history of ``posts``, replacing every slice in ``scope``."""
+    counts = activity.channel_id_slice_counts(posts, read_table(spark, data_dir, "channels"))
     history = counts.select(
-        "channel", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", slice_tag("slice_start").alias("slice")
+        "channel", "slice_start", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", slice_tag("slice_start").alias("slice")
     )
-    write_slices(history, f"{state_dir}/channel_counts")
-    before = f"{_tag(start)}.1"
-    state = state_before(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
-    new = increment_counters(state, counts, "count_channel", "channel").select(*ACTION_COLUMNS)
-    return spark.read.parquet(write_version(new, f"{state_dir}/actions", before))
+    write_slices(history, f"{out_dir}/channel_counts", scope=scope)
 
 
-def apply_category_slice(
-    spark: SparkSession, data_dir: str, start: dt.datetime, as_of: dt.datetime, state_dir: str
-) -> DataFrame:
-    """Category step of a slice: history rows for counted categories, then increments."""
-    tag = _tag(start)
-    counts = features.category_slice_counts(read_table(spark, data_dir, "feature_rows"), tag)
-    history = counts.select("category", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", "slice")
-    write_slices(history, f"{state_dir}/category_counts")
-    before = f"{tag}.2"
-    state = state_before(spark, f"{state_dir}/actions", before, _actions(spark, data_dir))
-    new = increment_counters(state, counts, "count_category", "category").select(*ACTION_COLUMNS)
-    return spark.read.parquet(write_version(new, f"{state_dir}/actions", before))
+def _record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime, out_dir: str) -> None:
+    """Write the category history of feature ``rows``, replacing every slice in ``scope``."""
+    history = features.category_slice_counts(rows).select(
+        "category", tag_to_start("slice").alias("slice_start"), F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", "slice"
+    )
+    write_slices(history, f"{out_dir}/category_counts", scope=scope)
+
+
+def _write_actions(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """Add up the action counters from all recorded history and write them as a new version.
+
+    The sum does not depend on the order in which slices were run, run again or backfilled.
+    """
+    actions = _actions(spark, data_dir)
+    for table, key, watched in (("channel_counts", "channel", "count_channel"), ("category_counts", "category", "count_category")):
+        history = read_slices(spark, f"{state_dir}/{table}", key)
+        if history is not None:
+            actions = increment_counters(actions, history, watched, key)
+    version = _now().strftime("%Y%m%d%H%M%S%f")
+    return spark.read.parquet(write_version(actions.select(*ACTION_COLUMNS), f"{state_dir}/actions", version))
 
 
 def channel_counter_update(
@@ -178,8 +189,14 @@ def channel_counter_update(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Add one slice's channel post counts to the actions watching each channel."""
-    start = start or _latest_slice(read_table(spark, data_dir, "posts"))
-    return apply_channel_slice(spark, data_dir, start, as_of or _now(), state_dir or run_dir(spark, "counters"))
+    posts = read_table(spark, data_dir, "posts")
+    start, state = start or _latest_slice(posts), state_dir or run_dir(spark, "counters")
+    _record_channels(spark, data_dir, _slice_posts(posts, start), _one_slice(spark, start), as_of or _now(), state)
+    return _write_actions(spark, data_dir, state)
+
+
+def _slice_features(spark: SparkSession, data_dir: str, start: dt.datetime) -> DataFrame:
+    return read_table(spark, data_dir, "feature_rows").where(F.col("slice") == _tag(start))
 
 
 def category_counter_update(
@@ -188,7 +205,9 @@ def category_counter_update(
 ) -> DataFrame:
     """Add one slice's published category counts to the actions watching each category."""
     start = start or _latest_slice(read_table(spark, data_dir, "posts"))
-    return apply_category_slice(spark, data_dir, start, as_of or _now(), state_dir or run_dir(spark, "counters"))
+    state = state_dir or run_dir(spark, "counters")
+    _record_categories(_slice_features(spark, data_dir, start), _one_slice(spark, start), as_of or _now(), state)
+    return _write_actions(spark, data_dir, state)
 
 
 def _latest_due_run(posts: DataFrame, author_fid: int) -> dt.datetime | None:
@@ -223,43 +242,36 @@ def slice_counter_update(
     state_dir: str | None = None,
 ) -> DataFrame:
     """The counter group of one slice: channel step, category step, bot engagement at ``start``."""
-    start = start or _latest_slice(read_table(spark, data_dir, "posts"))
-    as_of = as_of or _now()
-    state = state_dir or run_dir(spark, "counters")
-    apply_channel_slice(spark, data_dir, start, as_of, state)
-    actions = apply_category_slice(spark, data_dir, start, as_of, state)
+    posts = read_table(spark, data_dir, "posts")
+    start, as_of, state = start or _latest_slice(posts), as_of or _now(), state_dir or run_dir(spark, "counters")
+    scope = _one_slice(spark, start)
+    _record_channels(spark, data_dir, _slice_posts(posts, start), scope, as_of, state)
+    _record_categories(_slice_features(spark, data_dir, start), scope, as_of, state)
+    actions = _write_actions(spark, data_dir, state)
     bot_engagement_update(spark, data_dir, start, state_dir=state)
     return actions
 
 
+def _post_slices(posts: DataFrame) -> DataFrame:
+    return posts.select(slice_tag(slice_start("ts")).alias("slice")).distinct()
+
+
 def channel_history_backfill(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Channel count history of every slice, written by slice (a replay replaces a slice)."""
-    posts = read_table(spark, data_dir, "posts")
-    channels = read_table(spark, data_dir, "channels")
-    counts = activity.channel_id_slice_counts(posts, channels)
-    history = counts.select(
-        "channel", "slice_start", F.lit(as_of or _now()).cast("timestamp").alias("counted_at"), "num_casts",
-        slice_tag("slice_start").alias("slice"),
-    )
-    out = f"{out_dir or run_dir(spark, 'history')}/channel_counts"
-    write_slices(history, out)
-    return spark.read.parquet(out).select("channel", "slice_start", "counted_at", "num_casts")
+    posts, out = read_table(spark, data_dir, "posts"), out_dir or run_dir(spark, "history")
+    _record_channels(spark, data_dir, posts, _post_slices(posts), as_of or _now(), out)
+    return read_slices(spark, f"{out}/channel_counts", "channel").select("channel", "slice_start", "counted_at", "num_casts")
 
 
 def category_history_backfill(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Category count history of every published slice, written by slice."""
-    counts = features.category_slice_counts(read_table(spark, data_dir, "feature_rows"))
-    history = counts.select(
-        "category", tag_to_start("slice").alias("slice_start"),
-        F.lit(as_of or _now()).cast("timestamp").alias("counted_at"), "num_casts", "slice",
-    )
-    out = f"{out_dir or run_dir(spark, 'history')}/category_counts"
-    write_slices(history, out)
-    return spark.read.parquet(out).select("category", "slice_start", "counted_at", "num_casts")
+    rows, out = read_table(spark, data_dir, "feature_rows"), out_dir or run_dir(spark, "history")
+    _record_categories(rows, rows.select("slice"), as_of or _now(), out)
+    return read_slices(spark, f"{out}/category_counts", "category").select("category", "slice_start", "counted_at", "num_casts")
 
 
 def counter_backfill(
@@ -268,37 +280,20 @@ def counter_backfill(
 ) -> DataFrame:
     """Channel and category increments of every slice in ``[start, end)`` applied at once.
 
-    Additions commute, so summing each key's deltas over all slices and adding
-    them once equals running the slices one after another. History rows are
-    written for every slice; the final action state is written once.
+    History is written for every slice of the range and the action state once, as the sum of
+    all history, which equals running the slices one after another in any order.
     """
-    posts = read_table(spark, data_dir, "posts")
-    channels = read_table(spark, data_dir, "channels")
-    rows = read_table(spark, data_dir, "feature_rows")
+    posts, rows = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "feature_rows")
     if start is not None:
         posts = posts.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-        rows = rows.where(tag_to_start("slice") >= F.lit(start).cast("timestamp_ntz"))
+        rows = rows.where(F.col("slice") >= _tag(start))
     if end is not None:
         posts = posts.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
-        rows = rows.where(tag_to_start("slice") < F.lit(end).cast("timestamp_ntz"))
-    state = state_dir or run_dir(spark, "counters")
-    stamp = F.lit(as_of or _now()).cast("timestamp")
-    channel_counts = activity.channel_id_slice_counts(posts, channels).persist()
-    category_counts = features.category_slice_counts(rows).persist()
-    try:
-        write_slices(
-            channel_counts.select("channel", stamp.alias("counted_at"), "num_casts", slice_tag("slice_start").alias("slice")),
-            f"{state}/channel_counts",
-        )
-        write_slices(category_counts.select("category", stamp.alias("counted_at"), "num_casts", "slice"), f"{state}/category_counts")
-        actions = _actions(spark, data_dir)
-        actions = increment_counters(actions, channel_counts, "count_channel", "channel")
-        actions = increment_counters(actions, category_counts, "count_category", "category").select(*ACTION_COLUMNS)
-        path = write_version(actions, f"{state}/actions", "backfill")
-    finally:
-        channel_counts.unpersist()
-        category_counts.unpersist()
-    return spark.read.parquet(path).select("action_id", "count_casts")
+        rows = rows.where(F.col("slice") < end.strftime("%Y-%m-%d-%H:%M"))
+    as_of, state = as_of or _now(), state_dir or run_dir(spark, "counters")
+    _record_channels(spark, data_dir, posts, _post_slices(posts), as_of, state)
+    _record_categories(rows, rows.select("slice"), as_of, state)
+    return _write_actions(spark, data_dir, state).select("action_id", "count_casts")
 
 
 def slice_enrichment(

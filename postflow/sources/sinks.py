@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.session import run_dir
+
 
 def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame | None:
     """The table at ``path``, or None when nothing was written there yet."""
@@ -28,13 +30,32 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=
         raise
 
 
-def write_slices(df: DataFrame, path: str, partition_col: str = "slice", fmt: str = "parquet", **options) -> None:
+def save(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result under the shared folder and read it back.
+
+    It outlives any executor, has a short plan, and its size is known to the planner.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_slices(
+    df: DataFrame, path: str, partition_col: str = "slice", fmt: str = "parquet", scope: DataFrame | None = None, **options
+) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
 
+    ``scope`` lists slices (in a column of that name) that this run is about. One of them
+    without rows in ``df`` is emptied: its partition is replaced by a row of nulls, which
+    :func:`read_slices` leaves out.
+
     The rows are first rebalanced by the partition column, so each slice is written
     by few tasks instead of one file per task and slice; adaptive execution sizes
     those partitions and splits a slice that holds an outsized share of rows.
     """
+    if scope is not None:
+        empty = scope.select(partition_col).distinct().join(df.select(partition_col).distinct(), partition_col, "left_anti")
+        df = df.unionByName(empty, allowMissingColumns=True)
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -46,6 +67,12 @@ def write_slices(df: DataFrame, path: str, partition_col: str = "slice", fmt: st
     )
 
 
+def read_slices(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """The rows of a slice-partitioned table; ``key`` is a column that is never null in them."""
+    df = read_if_exists(spark, path)
+    return None if df is None else df.where(F.col(key).isNotNull())
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = True) -> bool:
     """Write one batch's rows under ``root/batch=<id>``; returns whether anything was written."""
     if skip_empty and df.isEmpty():
