@@ -14,9 +14,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.sources.sinks import read_if_exists, save
+
 
 @dataclass
 class NaiveBayes:
@@ -32,13 +34,14 @@ def train_naive_bayes(docs: DataFrame, alpha: float = 0.5) -> NaiveBayes:
     classes = [r["label"] for r in class_rows]
     total_docs = sum(r["n"] for r in class_rows)
     log_priors = [math.log(r["n"] / total_docs) for r in class_rows]
-    counts = (
+    counts = save(
         labelled.select("label", F.explode("tokens").alias("token"))
         .groupBy("token")
         .pivot("label", classes)
         .agg(F.count(F.lit(1)))
-        .fillna(0)
-    ).persist()
+        .fillna(0),
+        "token_counts",
+    )
     sums = counts.agg(F.count(F.lit(1)).alias("v"), *[F.sum(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(classes)]).first()
     vocab = max(sums["v"], 1)
     denoms = [sums[f"n{i}"] + alpha * vocab for i in range(len(classes))]
@@ -66,3 +69,20 @@ def predict_naive_bayes(nb: NaiveBayes, docs: DataFrame) -> DataFrame:
 def prior_class(nb: NaiveBayes):
     """The most frequent training class (the guess for a document with no known token)."""
     return nb.classes[max(range(len(nb.classes)), key=lambda i: nb.log_priors[i])]
+
+
+def save_naive_bayes(nb: NaiveBayes, model_dir: str) -> None:
+    """Write a fitted model: its token table, then its classes with their log priors."""
+    nb.model.write.mode("overwrite").parquet(f"{model_dir}/tokens")
+    rows = [(i, str(c), float(p)) for i, (c, p) in enumerate(zip(nb.classes, nb.log_priors))]
+    classes = nb.model.sparkSession.createDataFrame(rows, "place int, label string, log_prior double")
+    classes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/classes")
+
+
+def load_naive_bayes(spark: SparkSession, model_dir: str) -> NaiveBayes | None:
+    """The model saved in ``model_dir`` (with its classes as text), or None if there is none."""
+    classes = read_if_exists(spark, f"{model_dir}/classes")
+    if classes is None:
+        return None
+    rows = classes.orderBy("place").collect()
+    return NaiveBayes([r.label for r in rows], [r.log_prior for r in rows], spark.read.parquet(f"{model_dir}/tokens"))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from postflow.functions import text as T
 from postflow.functions.time import slice_start, slice_tag
-from postflow.operators.classify import predict_naive_bayes, prior_class, train_naive_bayes
+from postflow.operators.classify import (
+    NaiveBayes,
+    load_naive_bayes,
+    predict_naive_bayes,
+    prior_class,
+    save_naive_bayes,
+    train_naive_bayes,
+)
 from postflow.operators.labels import current_labels
 from postflow.operators.posts import distinct_posts, with_channel
 
@@ -64,9 +71,20 @@ def _docs(posts: DataFrame, tokens) -> DataFrame:
     )
 
 
-def _training(docs: DataFrame, post_labels: DataFrame, column: str) -> DataFrame:
-    labels = current_labels(post_labels).select(F.col("hash").alias("doc_id"), F.col(column).alias("label"))
-    return docs.join(labels, "doc_id").where(F.col("label").isNotNull())
+def _fitted(posts: DataFrame, post_labels: DataFrame, column: str, tokens, model_dir: str | None, alpha: float = 0.5) -> NaiveBayes:
+    """The model saved under ``model_dir``, else one fitted on the labelled posts and saved there.
+
+    Labels are joined before any text is split, so only labelled posts are tokenised.
+    """
+    path = f"{model_dir}/{column}"
+    if model_dir is not None and (saved := load_naive_bayes(posts.sparkSession, path)):
+        return saved
+    labels = current_labels(post_labels).select("hash", F.col(column).alias("label")).where(F.col("label").isNotNull())
+    labelled = distinct_posts(posts, ["hash", "text"]).join(labels, "hash")
+    nb = train_naive_bayes(labelled.select(F.col("hash").alias("doc_id"), tokens(F.col("text")).alias("tokens"), "label"), alpha)
+    if model_dir is not None:
+        save_naive_bayes(nb, path)
+    return nb
 
 
 def text_tokens(text) -> F.Column:
@@ -77,16 +95,17 @@ def text_tokens(text) -> F.Column:
     )
 
 
-def detect_language(posts: DataFrame, post_labels: DataFrame, training_posts: DataFrame | None = None) -> DataFrame:
+def detect_language(
+    posts: DataFrame, post_labels: DataFrame, training_posts: DataFrame | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Language of every post from word and character-trigram Naive Bayes.
 
     Trained on the current labels with a language of ``training_posts`` (default:
-    ``posts``). Texts without letters get null; a text with letters but no known
-    token gets the most common language.
+    ``posts``), or loaded from ``model_dir``. Texts without letters get null; a text with
+    letters but no known token gets the most common language.
     """
-    docs = _docs(posts, text_tokens).persist()
-    train_docs = docs if training_posts is None else _docs(training_posts, text_tokens)
-    nb = train_naive_bayes(_training(train_docs, post_labels, "lang"))
+    docs = _docs(posts, text_tokens)
+    nb = _fitted(posts if training_posts is None else training_posts, post_labels, "lang", text_tokens, model_dir)
     pred = predict_naive_bayes(nb, docs.where(T.has_letters("text")))
     out = docs.select("doc_id", "text").join(pred, "doc_id", "left")
     lang = F.when(T.has_letters("text"), F.coalesce("label", F.lit(prior_class(nb))))
@@ -94,19 +113,19 @@ def detect_language(posts: DataFrame, post_labels: DataFrame, training_posts: Da
 
 
 def assign_category_topic(
-    posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.8, training_posts: DataFrame | None = None
+    posts: DataFrame, post_labels: DataFrame, min_prob: float = 0.8, training_posts: DataFrame | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Category (0..11) and topic (0..47) of every post from word and trigram Naive Bayes.
 
     Trained on the current labels of ``training_posts`` (default: ``posts``) with
-    add-one smoothing. Each is null (the model abstains) when the text has no known
-    token or the winning class's posterior is below ``min_prob``.
+    add-one smoothing, or loaded from ``model_dir``. Each is null (the model abstains) when
+    the text has no known token or the winning class's posterior is below ``min_prob``.
     """
-    docs = _docs(posts, text_tokens).persist()
-    train_docs = docs if training_posts is None else _docs(training_posts, text_tokens)
+    docs = _docs(posts, text_tokens)
     out = docs.select(F.col("doc_id"))
     for column in ("category", "topic"):
-        nb = train_naive_bayes(_training(train_docs, post_labels, column), alpha=1.0)
+        nb = _fitted(posts if training_posts is None else training_posts, post_labels, column, text_tokens, model_dir, alpha=1.0)
         pred = predict_naive_bayes(nb, docs).select(
             "doc_id", F.when(F.col("prob") >= min_prob, F.col("label")).cast("bigint").alias(column)
         )
@@ -119,33 +138,18 @@ def spam_tokens(text) -> F.Column:
     return F.array_distinct(T.word_tokens(text))
 
 
-def save_naive_bayes(nb, model_dir: str) -> None:
-    """Record a fitted model: its token table and its classes with their log priors."""
-    nb.model.write.mode("overwrite").parquet(f"{model_dir}/tokens")
-    spark = nb.model.sparkSession
-    classes = spark.createDataFrame(
-        [(str(c), float(p)) for c, p in zip(nb.classes, nb.log_priors)], "label string, log_prior double"
-    )
-    classes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/classes")
-
-
 def label_posts(
     posts: DataFrame, post_labels: DataFrame, model_dir: str | None = None, training_posts: DataFrame | None = None
 ) -> DataFrame:
     """Spam label of every post: the known current label, else a Naive Bayes prediction.
 
     The model is fitted on known labels only (of ``training_posts``, default
-    ``posts``), over each post's distinct words. When ``model_dir`` is given the
-    fitted model is saved there, so predicted rows can be traced to the model that
-    produced them.
+    ``posts``), over each post's distinct words. With ``model_dir`` it is saved there, so
+    predicted rows can be traced to it, and used again by later runs.
     """
-    docs = _docs(posts, spam_tokens).persist()
+    docs = _docs(posts, spam_tokens)
     known = current_labels(post_labels).select(F.col("hash").alias("doc_id"), F.col("spam").alias("known"))
-    train_docs = docs if training_posts is None else _docs(training_posts, spam_tokens)
-    training = train_docs.join(known, "doc_id").select("doc_id", "tokens", F.col("known").alias("label"))
-    nb = train_naive_bayes(training)
-    if model_dir is not None:
-        save_naive_bayes(nb, model_dir)
+    nb = _fitted(posts if training_posts is None else training_posts, post_labels, "spam", spam_tokens, model_dir)
     unknown = docs.join(known, "doc_id", "left_anti").select("doc_id", "tokens")
     predicted = (
         unknown.join(predict_naive_bayes(nb, unknown), "doc_id", "left")

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postflow.operators import activity, approx, engagement, features, labels, profiles, threads
+from postflow.operators.merge import counter_drift
+from postflow.sources.stored_queries import run_stored_query
 from postflow.sources.tables import read_table
 
 
@@ -175,3 +180,24 @@ def reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, reactions = _t(spark, data_dir, "posts", "reactions")
     return activity.early_reactions(posts, reactions)
+
+
+def channel_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each action's stored counter against its opening value plus all logged history."""
+    return counter_drift(*_t(spark, data_dir, "scheduled_actions", "action_counters", "channel_counts", "category_counts"))
+
+
+def stored_engagement_query(
+    spark: SparkSession, data_dir: str, fid: int = engagement.BOT_FID,
+    ts_from: str | None = None, ts_to: str | None = None, ts_limit: str | None = None,
+) -> DataFrame:
+    """Engagement of one author's posts by the stored query, with times as text ('yyyy-MM-dd HH:00:00').
+
+    By default the range covers all posts, from the hour of the first to the hour after the last.
+    """
+    if None in (ts_from, ts_to, ts_limit):
+        first, last = read_table(spark, data_dir, "posts").agg(F.min("ts"), F.max("ts")).first()
+        first, last = first or dt.datetime(1970, 1, 1), last or dt.datetime(1970, 1, 1)
+        end = f"{last + dt.timedelta(hours=1):%Y-%m-%d %H:00:00}"
+        ts_from, ts_to, ts_limit = ts_from or f"{first:%Y-%m-%d %H:00:00}", ts_to or end, ts_limit or end
+    return run_stored_query(spark, data_dir, "author_engagement", fid=fid, lo=ts_from, hi=ts_to, cutoff=ts_limit)

@@ -50,6 +50,11 @@ def _tag(ts: dt.datetime) -> str:
     return ts.strftime("%Y-%m-%d-%H")
 
 
+def _first_tag(ts: dt.datetime) -> str:
+    """The tag of the first full hour from ``ts`` on; tags sort as text, so filters on them reach the scan."""
+    return _tag(ts + dt.timedelta(hours=1, microseconds=-1))
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -286,10 +291,10 @@ def counter_backfill(
     posts, rows = read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "feature_rows")
     if start is not None:
         posts = posts.where(F.col("ts") >= F.lit(start).cast("timestamp_ntz"))
-        rows = rows.where(F.col("slice") >= _tag(start))
+        rows = rows.where(F.col("slice") >= _first_tag(start))
     if end is not None:
         posts = posts.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
-        rows = rows.where(F.col("slice") < end.strftime("%Y-%m-%d-%H:%M"))
+        rows = rows.where(F.col("slice") < _first_tag(end))
     as_of, state = as_of or _now(), state_dir or run_dir(spark, "counters")
     _record_channels(spark, data_dir, posts, _post_slices(posts), as_of, state)
     _record_categories(rows, rows.select("slice"), as_of, state)
@@ -302,12 +307,14 @@ def slice_enrichment(
     start: dt.datetime | None = None,
     min_rows: int = 1000,
     out_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The post side of a slice run: land the slice, enrich it, publish features and labels.
 
     The slice is extracted, gated and landed as CSV (:func:`slice_extract_land`);
     the landed rows are read back and given text statistics, a vector, a language
-    and a category and topic from models fitted on the current labels; the typed
+    and a category and topic from the models in ``model_dir``, fitted on the current
+    labels and saved there if it holds none (default: a folder of this run); the typed
     rows are written as the slice's partition of ``out/features`` and spam labels
     as its partition of ``out/labels`` (a replay replaces both). Returns the
     published feature rows.
@@ -316,6 +323,7 @@ def slice_enrichment(
     post_labels = read_table(spark, data_dir, "post_labels")
     start = start or _latest_slice(posts)
     out = out_dir or run_dir(spark, "slice_enrichment")
+    models = model_dir or f"{out}/models/{_tag(start)}"
     landed = slice_extract_land(spark, data_dir, start, min_rows, f"{out}/landed")
     base = enrich.with_embedding(landed).select(
         "slice",
@@ -327,12 +335,12 @@ def slice_enrichment(
         "embedding",
     )
     published = (
-        base.join(enrich.detect_language(landed, post_labels, training_posts=posts), "hash", "left")
-        .join(enrich.assign_category_topic(landed, post_labels, training_posts=posts), "hash", "left")
+        base.join(enrich.detect_language(landed, post_labels, posts, models), "hash", "left")
+        .join(enrich.assign_category_topic(landed, post_labels, training_posts=posts, model_dir=models), "hash", "left")
         .select("slice", "hash", "fid", "category", "topic", "lang", "n_chars", "n_words", "is_reply", "embedding")
     )
     write_slices(published, f"{out}/features")
-    labels = enrich.label_posts(landed, post_labels, f"{out}/models/{_tag(start)}/spam", training_posts=posts).withColumn(
+    labels = enrich.label_posts(landed, post_labels, models, posts).withColumn(
         "slice", F.lit(_tag(start))
     )
     write_slices(labels, f"{out}/labels")

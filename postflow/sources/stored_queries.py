@@ -10,28 +10,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.functions.clean import nil_to_null
 from postflow.sources.tables import read_table
 
 # Posts per channel URL with post time in [lo, hi); missing channels ('<nil>' or null) excluded.
 CHANNEL_ACTIVITY = """
 SELECT channel, count(DISTINCT hash) AS num_casts
 FROM (SELECT hash, CASE WHEN root_parent_url = '<nil>' THEN NULL ELSE root_parent_url END AS channel
-      FROM posts WHERE ts >= :lo AND ts < :hi)
+      FROM {posts} WHERE ts >= :lo AND ts < :hi)
 WHERE channel IS NOT NULL
 GROUP BY channel
 """
 
 # Replies, likes and recasts of one author's posts made in [lo, hi), counted before :cutoff.
 AUTHOR_ENGAGEMENT = """
-WITH mine AS (SELECT DISTINCT hash FROM posts WHERE fid = :fid AND ts >= :lo AND ts < :hi),
+WITH mine AS (SELECT DISTINCT hash FROM {posts} WHERE fid = :fid AND ts >= :lo AND ts < :hi),
 replies AS (
     SELECT CASE WHEN parent_hash = '<nil>' THEN NULL ELSE parent_hash END AS hash, count(DISTINCT hash) AS num_replies
-    FROM posts WHERE ts < :cutoff GROUP BY 1),
+    FROM {posts} WHERE ts < :cutoff GROUP BY 1),
 reacts AS (
     SELECT target_hash AS hash,
            count(DISTINCT CASE WHEN reaction_type = 1 THEN fid END) AS num_likes,
            count(DISTINCT CASE WHEN reaction_type = 2 THEN fid END) AS num_recasts
-    FROM reactions WHERE ts < :cutoff GROUP BY 1)
+    FROM {reactions} WHERE ts < :cutoff GROUP BY 1)
 SELECT m.hash, coalesce(num_replies, 0) AS num_replies, coalesce(num_likes, 0) AS num_likes,
        coalesce(num_recasts, 0) AS num_recasts
 FROM mine m LEFT JOIN replies USING (hash) LEFT JOIN reacts USING (hash)
@@ -44,8 +45,10 @@ STORED_QUERIES = {
 
 
 def run_stored_query(spark: SparkSession, data_dir: str, name: str, **params) -> DataFrame:
-    """Run stored query ``name`` with named parameters over the tables in ``data_dir``."""
+    """Run stored query ``name`` with named parameters over the tables in ``data_dir``.
+
+    Text cells of the result that are exactly the sentinel become null.
+    """
     text, tables = STORED_QUERIES[name]
-    for table in tables:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table)
-    return spark.sql(text, args=params)
+    found = spark.sql(text, args=params, **{table: read_table(spark, data_dir, table) for table in tables})
+    return found.withColumns({c: nil_to_null(c) for c, kind in found.dtypes if kind == "string"})

@@ -17,6 +17,9 @@ TABLES = (
     "feature_rows",
     "post_labels",
     "profiles",
+    "action_counters",
+    "channel_counts",
+    "category_counts",
 )
 
 

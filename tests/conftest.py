@@ -15,6 +15,7 @@ from postflow.session import build_session
 TABLES = (
     "posts", "reactions", "feed_responses", "trending_casts", "channels", "scheduled_actions",
     "bot_casts", "feature_rows", "post_labels", "profiles",
+    "action_counters", "channel_counts", "category_counts",
 )
 
 
