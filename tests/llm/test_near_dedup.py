@@ -4,7 +4,7 @@ import random
 import re
 
 from postflow.llm.components import connected_components
-from postflow.llm.near_dedup import drop_near_duplicates, duplicate_groups, sketch_limit
+from postflow.llm.near_dedup import SKETCH_BITS, drop_near_duplicates, duplicate_groups, sketch_limit
 from tests.llm.conftest import prose
 
 
@@ -55,4 +55,4 @@ def test_components_of_chains_and_loops(spark):
 
 
 def test_sketch_limit_loosens_with_lower_similarity():
-    assert sketch_limit(95) < sketch_limit(85) < sketch_limit(70) < 256
+    assert sketch_limit(95) < sketch_limit(85) < sketch_limit(70) < SKETCH_BITS / 2
