@@ -175,7 +175,7 @@ def find_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     shared = save(keyed.groupBy("key").count().where("count > 1").select("key"), "shared_keys")
     members = save(keyed.join(shared, "key").withColumn("component", F.col("doc_id")), "shared_buckets")
     ids = members.select("doc_id").distinct()
-    sketches = save(classes.select("doc_id", "sketch").join(ids, "doc_id", "left_semi"), "sketches")
+    sketches = save(classes.select("doc_id", "bands", "sketch").join(ids, "doc_id", "left_semi"), "sketches")
     texts = save(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "candidate_texts")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -183,12 +183,13 @@ def find_links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         links = links.union(save(confirm(_nearest_leaders(members, sketches, turn, limit), texts, percent), "links"))
         members = _open_buckets(members, links)
     described = members.join(sketches, "doc_id")
-    side = lambda x: described.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "sketch")])
+    side = lambda x: described.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "component", "bands", "sketch")])
+    # Similar texts share many buckets; only the first of these makes the pair.
+    first_shared = F.array_intersect("bands_a", "bands_b")[0] == F.col("key")
     across = (
         side("a").join(side("b"), "key")
-        .where((F.col("component_a") < F.col("component_b")) & (sketch_distance("sketch_a", "sketch_b") <= limit))
+        .where((F.col("component_a") < F.col("component_b")) & (sketch_distance("sketch_a", "sketch_b") <= limit) & first_shared)
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
-        .distinct()
     )
     return links.union(confirm(across, texts, percent))
 
