@@ -48,6 +48,29 @@ def test_held_out_accuracy_on_table(spark, sf001):
     assert accuracy(quality_score_report(docs, labels), labels, "quality") > 0.95
 
 
+def test_every_telling_word_counts(make_docs, spark):
+    """Many rare insults, short ones, and ones inside Chinese text; all of them stand-ins made up for the test."""
+    rng = random.Random(3)
+    insults = [f"{a}{b}" for a in ("zurk", "vlop", "quag", "jibb", "wexx") for b in ("", *"abcdefghijklmnopqrstuvwxyz")] + ["zog", "qix", "vug"]
+    signs = [chr(0x4E00 + 7 * i) for i in range(300)]
+    chinese = lambda n: "".join(rng.choice(signs) for _ in range(n))
+    texts, labels = [], []
+    for i in range(3000):
+        toxic = i % 2
+        if i % 5 == 0:
+            texts.append(chinese(40) + ("\u9f98\u9f96" if toxic else "") + chinese(40))
+        else:
+            texts.append(f"{prose(i, 30)} {' '.join(rng.sample(insults, 3)) if toxic else ''} {prose(-i, 30)}")
+        labels.append((i, 1, toxic))
+    model = fit_toxicity(make_docs(texts), spark.createDataFrame(labels, LABELS))
+    cases = [f"{prose(1, 20)} {x} {x} {prose(2, 20)}" for x in ("zog", "qix", "vlop", *insults[::9])]
+    cases += [chinese(30) + "\u9f98\u9f96" + chinese(30), f"{prose(3, 10000)} {' '.join(insults[:20])} {prose(4, 10000)}"]
+    clean = [prose(5, 40), chinese(60), prose(6, 20000)]
+    scores = {r.doc_id: r.toxicity for r in score_toxicity(make_docs(cases + clean), model).collect()}
+    assert [x for i, x in enumerate(cases) if scores[i] < 0.5] == []
+    assert all(scores[len(cases) + i] < 0.5 for i in range(len(clean)))
+
+
 def test_no_labels_and_odd_rows(labelled_docs, make_docs, spark):
     _, labels = labelled_docs
     docs = make_docs([(1, "some text"), (1, "some text"), (None, None), (2, "")]).selectExpr("*", "'x' as toxicity", "'y' as QUALITY")
