@@ -25,7 +25,8 @@ RATIO_BANDS = (
     (8_000, 1.3, 3.8),
     (32_000, 1.3, 4.5),
 )
-CHUNK_BYTES = 4096
+#: A text is measured in up to 16 chunks of at least the first size; long ones in more chunks of the second.
+CHUNK_BYTES = (512, 4096)
 MAX_BAD_CHUNKS = 0.25
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -76,10 +77,12 @@ class RatioBands:
     def measure(self, text: memoryview) -> tuple[float, float]:
         """The whole text's ratio, and the share of its chunks that lie outside their band."""
         ratio = self.ratio(text)
-        if len(text) < 2 * CHUNK_BYTES:  # the only whole chunk says what the text says
-            return ratio, float(not self.inside(len(text), ratio))
-        chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        return ratio, float(np.mean([not self.inside(CHUNK_BYTES, self.ratio(x)) for x in chunks]))
+        size = len(text)
+        parts = size // min(max(size // 16, CHUNK_BYTES[0]), CHUNK_BYTES[1])
+        if parts < 2:
+            return ratio, float(not self.inside(size, ratio))
+        chunks = [text[size * i // parts : size * (i + 1) // parts] for i in range(parts)]
+        return ratio, float(np.mean([not self.inside(len(x), self.ratio(x)) for x in chunks]))
 
 
 def measure_quality(docs: DataFrame, bands=RATIO_BANDS) -> DataFrame:
@@ -87,7 +90,7 @@ def measure_quality(docs: DataFrame, bands=RATIO_BANDS) -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or over 30% of the words lie in repeated 8-word
     windows. ``kept``: not so, the whole text's ratio is inside the band of its length, and at
-    most a quarter of its 4 KB chunks are outside theirs. A null or empty text has no words and
+    most a quarter of the equal chunks that make up the text are outside theirs. A null or empty text has no words and
     fails. Rows are judged one by one, so repeated rows all stay or all go. Columns of ``docs``
     with the names of the new ones are replaced.
     """

@@ -41,6 +41,16 @@ def test_verdicts(make_docs):
     assert rows[4].zstd_ratio < 2.2 and rows[5].zstd_ratio < rows[4].zstd_ratio
 
 
+def test_every_part_of_a_text_is_measured(make_docs):
+    template = " ".join(f"entry {i} of list {i + 1} opens {i + 2} at {i + 3}" for i in range(400))
+    texts = []
+    for size, part in ((3000, 1500), (7000, 2333), (12287, 4095), (60000, 20000)):
+        good, bad = prose(size, size // 4)[: size - part], (template * 3)[:part]
+        texts += [f"{good} {bad}", f"{bad} {good}", prose(size, size // 4)[:size]]
+    rows = {r.doc_id: r for r in quality_report(make_docs(texts)).collect()}
+    assert [rows[i].bad_chunk_share > 0.25 for i in range(len(texts))] == [True, True, False] * 4
+
+
 def test_filter_keeps_columns_and_repeated_rows(make_docs, spark):
     docs = make_docs([(1, prose(1, 100)), (1, prose(1, 100)), (None, prose(2, 100)), (4, None)]).selectExpr("*", "'mine' as kept", "7 as N_WORDS")
     left = keep_good_texts(docs)
