@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from postflow.llm import words
 
 #: Bytes from which a band holds, and the lowest and highest ratio of raw to compressed size.
-#: Texts below the first length are too short for a ratio to tell anything.
+#: Texts below the first length are too short for a ratio to tell anything. The lower limits lie
+#: between ordinary prose (at least 1.14 at 200 bytes, 1.38 at 500, 1.64 at 1,000, 1.8 at 2,000
+#: and 2.0 at 4,000) and Base64 or random characters (at most 1.06, 1.19, 1.28, 1.34 and 1.36).
 RATIO_BANDS = (
-    (200, 1.0, 2.5),
-    (500, 1.1, 2.7),
-    (1_000, 1.2, 2.9),
-    (2_000, 1.25, 3.1),
-    (4_000, 1.3, 3.4),
-    (8_000, 1.3, 3.8),
-    (32_000, 1.3, 4.5),
+    (200, 1.11, 2.5),
+    (300, 1.2, 2.5),
+    (500, 1.3, 2.7),
+    (1_000, 1.4, 2.9),
+    (2_000, 1.45, 3.1),
+    (4_000, 1.5, 3.4),
+    (8_000, 1.5, 3.8),
+    (32_000, 1.5, 4.5),
 )
 #: A text is measured in up to 16 chunks of at least the first size; long ones in more chunks of the second.
 CHUNK_BYTES = (512, 4096)

@@ -1,5 +1,6 @@
 """Quality counts against a plain reading of their definitions; verdicts on clear cases."""
 
+import base64
 import os
 import re
 
@@ -39,6 +40,18 @@ def test_verdicts(make_docs):
     assert not rows[2].kept
     assert not rows[3].base_failed and not rows[3].kept  # every window differs, yet it compresses like a table
     assert rows[4].zstd_ratio < 2.2 and rows[5].zstd_ratio < rows[4].zstd_ratio
+    assert not rows[5].base_failed and not rows[5].kept
+
+
+def test_encoded_and_random_text_is_rejected(make_docs):
+    """Random data made up for the test, as lines of Base64 and as random characters."""
+    texts = []
+    for size in (1500, 2500, 4000, 9000, 40000):
+        texts.append(base64.encodebytes(os.urandom(size * 3 // 4)).decode())
+        texts.append(" ".join(base64.b64encode(os.urandom(9)).decode() for _ in range(size // 13)))
+        texts.append(" ".join("".join(chr(0x4E00 + b * 80 + c) for b, c in zip(os.urandom(9), os.urandom(9))) for _ in range(size // 28)))
+    rows = quality_report(make_docs(texts)).collect()
+    assert sum(not r.base_failed for r in rows) >= 13 and not any(r.kept for r in rows)
 
 
 def test_every_part_of_a_text_is_measured(make_docs):
