@@ -38,8 +38,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id stays."""
-    return near_dedup.drop_near_duplicates(docs)
+    """Of each group of documents of similarity 0.8 or more, the one with the smallest id stays."""
+    return near_dedup.drop_near_duplicates(docs, percent=80)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,9 +24,11 @@ from postflow.llm.components import connected_components
 from postflow.sources.sinks import save
 
 SHINGLE_WORDS = 5
-#: A pair of similarity 0.85 shares none of the bands with a probability below 0.0001.
-BANDS, BAND_ROWS = 16, 5
-#: Samples in the odd sketch; the first BANDS * BAND_ROWS of them make the bands.
+#: Chance that a pair just similar enough shares none of the bands.
+MOST_MISSED = 0.0001
+#: Samples in a band, and bands from which on fewer samples in each are preferred.
+MAX_BAND_ROWS, MANY_BANDS = 5, 40
+#: Samples in the odd sketch; the first of them make the bands.
 SAMPLES = 512
 SKETCH_BITS = 1024
 #: Times that every bucket gets a new leader before the remaining groups are compared in full.
@@ -35,7 +37,19 @@ TURNS = 3
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _rng.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
-_BAND_FACTORS = _rng.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+_BAND_FACTORS = _rng.integers(0, 1 << 63, MAX_BAND_ROWS, dtype=np.uint64) | np.uint64(1)
+
+
+def band_shape(percent: int) -> tuple[int, int]:
+    """How many bands of how many samples find pairs of this similarity but for ``MOST_MISSED`` of them."""
+    if not 2 <= percent <= 100:
+        raise ValueError(f"percent must be from 2 to 100, not {percent}")
+    for rows in range(MAX_BAND_ROWS, 0, -1):
+        missed = 1 - (percent / 100) ** rows
+        bands = math.ceil(math.log(MOST_MISSED) / math.log(missed)) if missed else 1
+        if bands <= MANY_BANDS:
+            break
+    return bands, rows
 
 
 def sketch_limit(percent: int, sigmas: float = 4.0) -> int:
@@ -69,9 +83,9 @@ def min_hashes(shingles: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return out
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    rows = samples[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
-    return words.mix((rows * _BAND_FACTORS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _BAND_FACTORS[0])
+def band_keys(samples: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    parts = samples[:, : bands * rows].reshape(-1, bands, rows).astype(np.uint64)
+    return words.mix((parts * _BAND_FACTORS[:rows]).sum(axis=2, dtype=np.uint64) + np.arange(bands, dtype=np.uint64) * _BAND_FACTORS[0])
 
 
 def odd_sketches(samples: np.ndarray) -> np.ndarray:
@@ -90,8 +104,9 @@ def _lists(values: np.ndarray, filled: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.ravel().view(np.int64)))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id``, set size, a 128-bit hash of the set, band keys and odd sketch of every text."""
+    shape = band_shape(percent)
 
     def prepare() -> words.Measure:
         def measure(data: np.ndarray, offsets: np.ndarray) -> list:
@@ -100,7 +115,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             samples = min_hashes(shingles, rows)
             sums = [np.concatenate([[0], np.cumsum(x, dtype=np.uint64)]).astype(np.uint64) for x in (shingles, words.mix(shingles))]
             sets = [(x[rows[1:]] - x[rows[:-1]]).view(np.int64) for x in sums]
-            return [counts, *sets, _lists(band_keys(samples), counts > 0), _lists(odd_sketches(samples), counts > 0)]
+            return [counts, *sets, _lists(band_keys(samples, *shape), counts > 0), _lists(odd_sketches(samples), counts > 0)]
 
         return measure
 
@@ -206,7 +221,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     linked by any of its texts, and all kept or all dropped. A row without an id is kept and
     has no group. Other columns are ignored.
     """
-    marked = save(signatures(docs), "signatures")
+    marked = save(signatures(docs, percent), "signatures")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = marked.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     classes = save(classes, "classes")

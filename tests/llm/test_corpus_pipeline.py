@@ -20,6 +20,15 @@ def test_every_stage_takes_effect(spark, make_docs):
     assert rows[9].n_tokens < rows[8].n_tokens * 2  # the lines of document 8 are gone from it
 
 
+def test_near_copies_of_similarity_above_four_fifths_go(spark, make_docs):
+    text = prose(1, 300).split()
+    copy = [f"new{i}" if i % 45 == 20 else x for i, x in enumerate(text)][:290] + text[290:]
+    sets = [{tuple(x[i : i + 5]) for i in range(296)} for x in (text, copy)]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.85
+    left = corpus_pipeline.drop_near_duplicates(spark, make_docs([" ".join(text), " ".join(copy), prose(2, 300)]), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2]
+
+
 def test_stages_keep_the_columns(spark, make_docs):
     docs = make_docs([prose(1, 50), prose(2, 50)]).selectExpr("*", "'x' as key", "1.5 as n_dropped")
     for _, stage in corpus_pipeline.STAGES[:3]:

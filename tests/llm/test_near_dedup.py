@@ -4,7 +4,7 @@ import random
 import re
 
 from postflow.llm.components import connected_components
-from postflow.llm.near_dedup import SKETCH_BITS, drop_near_duplicates, duplicate_groups, sketch_limit
+from postflow.llm.near_dedup import SAMPLES, SKETCH_BITS, band_shape, drop_near_duplicates, duplicate_groups, sketch_limit
 from tests.llm.conftest import prose
 
 
@@ -56,3 +56,9 @@ def test_components_of_chains_and_loops(spark):
 
 def test_sketch_limit_loosens_with_lower_similarity():
     assert sketch_limit(95) < sketch_limit(85) < sketch_limit(70) < SKETCH_BITS / 2
+
+
+def test_bands_find_pairs_at_any_threshold():
+    for percent in range(2, 101):
+        bands, rows = band_shape(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 0.0001 and bands * rows <= SAMPLES
