@@ -205,7 +205,7 @@ def encode_texts(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN)
 
         return tokenize
 
-    return words.add_text_columns(docs, "token_ids array<int>, decoded binary", prepare, 8 << 20)
+    return words.add_text_columns(docs, "token_ids array<int>, decoded binary", prepare, 2 << 20)
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:

@@ -31,7 +31,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     docs = docs.drop("n_lines", "n_dropped")
     lines = (
         docs.where("doc_id is not null")
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+        # Hashed before the lines are exploded, or every line would hash the whole text.
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n", -1).alias("lines"))
+        .select("doc_id", "text_hash", F.posexplode("lines").alias("pos", "line"))
         .select("doc_id", "text_hash", "pos", line_key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
         # Two hashes of 96 bits together: lines that only look equal are not to be expected.
@@ -47,20 +49,31 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         .agg(F.collect_set("pos").alias("drop_lines"))
     )
     all_lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    kept_lines = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "drop_lines"))
     joined = docs.join(dropped, (docs.doc_id == dropped.drop_id) & (F.xxhash64(docs.text) == dropped.drop_hash), "left")
-    cleaned = F.array_join(F.transform(kept_lines, lambda i: F.get("all_lines", i)), "\n")
     return (
-        joined.withColumn("all_lines", all_lines)
-        .withColumns({
-            "n_lines": F.size("all_lines").cast("long"),
+        joined.withColumns({
+            "n_lines": F.size(all_lines).cast("long"),
             "n_dropped": F.coalesce(F.size("drop_lines"), F.lit(0)).cast("long"),
-            "text": F.when(F.col("drop_lines").isNull(), F.col("text")).otherwise(cleaned),
+            "text": F.when(F.col("drop_lines").isNull(), F.col("text")).otherwise(_without_lines(all_lines, F.col("drop_lines"))),
         })
         .select(*[F.col(f"`{c}`") for c in docs.columns], "n_lines", "n_dropped")
     )
 
 
+def _without_lines(lines: Column, positions: Column) -> Column:
+    """The lines that do not stand at ``positions``, joined by a newline.
+
+    The lines are bound as the one element of an array: the inner function then refers to them
+    and not to the expression they come from, which would be computed anew for every line.
+    """
+
+    def join(bound: Column) -> Column:
+        kept = F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(bound) - 1), positions))
+        return F.array_join(F.transform(kept, lambda i: F.get(bound, i)), "\n")
+
+    return F.transform(F.array(lines), join)[0]
+
+
 def line_report(docs: DataFrame) -> DataFrame:
     """Per document: its lines, how many were dropped, and a SHA-256 digest of what is left."""
     kept = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)

@@ -97,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, before, shard = _load(definition.value), 0, TaskContext.get().partitionId()
         for batch in batches:
-            for part in words.text_slices(batch, "text", 8 << 20):
+            for part in words.text_slices(batch, "text", 2 << 20):
                 ids, offsets = _add_end(*tokenizer.encode(*words.text_buffer(part.column("text"))), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.full(part.num_rows, shard, np.int32)), pa.array(offsets[:-1] + before), words.id_lists(ids, offsets)],

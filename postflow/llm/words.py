@@ -247,13 +247,33 @@ def gather(values: np.ndarray, bounds: np.ndarray, picks: np.ndarray) -> tuple[n
 
 
 class PieceCache:
-    """Token ids of pieces, remembered from one batch to the next up to ``most`` pieces.
+    """Token ids of pieces, remembered from one batch to the next in about ``most_bytes`` of memory.
 
-    ``encode`` turns a list of pieces into a list of little-endian 32-bit ids as bytes.
+    Pieces live in two generations: found ones move to the newer, and once that is full it takes
+    the place of the older. So frequent pieces stay and rare ones go. ``encode`` turns a list of
+    pieces into a list of little-endian 32-bit ids as bytes.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 1_000_000):
-        self.encode, self.most, self.known = encode, most, {}
+    #: Memory of two byte strings and their place in a dict, beyond the bytes themselves.
+    ENTRY_BYTES = 170
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most_bytes: int = 64 << 20):
+        self.encode, self.most_bytes = encode, most_bytes
+        self.newer: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def _lookup(self, pieces: list[bytes]) -> list[bytes]:
+        missing = [x for x in pieces if x not in self.newer]
+        unknown = [x for x in missing if x not in self.older]
+        found = dict(zip(unknown, self.encode(unknown)))
+        found.update((x, self.older[x]) for x in missing if x not in found)
+        out = [self.newer[x] if x in self.newer else found[x] for x in pieces]
+        self.newer.update(found)
+        self.size += sum(len(x) + len(y) + self.ENTRY_BYTES for x, y in found.items())
+        if 2 * self.size > self.most_bytes:
+            self.older, self.newer, self.size = self.newer, {}, 0
+        return out
 
     def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and each text's offsets in it."""
@@ -261,11 +281,7 @@ class PieceCache:
         if not len(pieces.starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         codes, distinct = distinct_pieces(pieces)
-        missing = [x for x in distinct if x not in self.known]
-        if len(self.known) + len(missing) > self.most:
-            self.known, missing = {}, distinct
-        self.known.update(zip(missing, self.encode(missing)))
-        found = [self.known[x] for x in distinct]
+        found = self._lookup(distinct)
         bounds = np.concatenate([[0], np.cumsum([len(x) // 4 for x in found])])
         ids, out = gather(np.frombuffer(b"".join(found), dtype="<i4"), bounds, codes)
         return ids, out[pieces.rows]

@@ -1,6 +1,7 @@
 """Line deduplication against a plain pass over all documents in order."""
 
 import hashlib
+import time
 
 from postflow.llm.line_dedup import drop_repeated_lines, line_report
 
@@ -37,3 +38,17 @@ def test_odd_rows(make_docs):
         (0, line, 1, 0, "b"), (5, f"{line}\nx", 2, 0, "b"), (5, f"{line}\nx", 2, 0, "b"), (7, "y", 2, 1, "b"), (7, "z", 2, 1, "b"), (9, "", 1, 0, "b"),
     ]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_lines_not_their_square(make_docs):
+    def seconds(n: int) -> float:
+        repeated = [f"line that both documents hold {i}" for i in range(n)]
+        docs = make_docs(["\n".join(repeated), "\n".join(x for i in range(n) for x in (repeated[i], f"own line of the second {i}"))])
+        started = time.monotonic()
+        # Only the text is read, as a pipeline does.
+        texts = [r.text for r in drop_repeated_lines(docs).select("text").collect()]
+        assert sorted(x.count("\n") + 1 for x in texts) == [n, n]
+        return time.monotonic() - started
+
+    seconds(1000)
+    assert seconds(40_000) < 3 * max(2, seconds(20_000))
