@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.llm.quality_classifier import fit_quality, quality_score_report, score_quality
 from postflow.llm.toxicity import fit_toxicity, score_toxicity, toxicity_report
@@ -48,6 +49,17 @@ def test_held_out_accuracy_on_table(spark, sf001):
     assert accuracy(quality_score_report(docs, labels), labels, "quality") > 0.95
 
 
+def test_rare_words_do_not_pass_for_telling_ones(spark, sf001):
+    folder = sf001.replace("sf0.01", "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("documents", "labels"))
+    # A hundred words made up for the test, each found in a few texts only, are added to every text.
+    rare = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.concat(F.lit("q"), F.conv(F.pmod(F.xxhash64("doc_id", i), F.lit(300_000)).cast("string"), 10, 26)))
+    docs = docs.withColumn("text", F.concat_ws(" ", "text", F.array_join(rare, " ")))
+    rows = toxicity_report(docs, labels).join(labels, "doc_id").where("held_out").collect()
+    caught, flagged = ([r.predicted for r in rows if r.toxic == x] for x in (1, 0))
+    assert sum(caught) > 0.85 * len(caught) and sum(flagged) < 0.02 * len(flagged)
+
+
 def test_every_telling_word_counts(make_docs, spark):
     """Many rare insults, short ones, and ones inside Chinese text; all of them stand-ins made up for the test."""
     rng = random.Random(3)
