@@ -9,12 +9,14 @@ overlap of the filters' bits shows how much two texts share, wherever in them it
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.llm import words
 
@@ -120,20 +122,23 @@ def build_filters(features: np.ndarray, rows: np.ndarray) -> list[str]:
     return [base64.b64encode(packed[a:b].tobytes()).decode() for a, b in zip(first[:-1], first[1:])]
 
 
-def add_fingerprints(docs: DataFrame, ranks: np.ndarray, column: str = "text", name: str = "fingerprint") -> DataFrame:
-    """Add the fingerprint ``name`` of the whole text in ``column``; a column of that name is replaced.
+def add_fingerprints(docs: DataFrame, ranks: np.ndarray, names: dict[str, str] | None = None) -> DataFrame:
+    """Add the fingerprints of whole texts; ``names`` maps text columns to new ones (default: ``text`` to ``fingerprint``).
 
     Equal texts have equal fingerprints under the same ``ranks``. That of a null or empty text is
-    empty. A text shorter than a feature is one feature.
+    empty. A text shorter than a feature is one feature. Existing columns with the new names are replaced.
     """
+    names = names or {"text": "fingerprint"}
+    docs = docs.drop(*names.values())
 
-    def measure(data: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-        return [pa.array(build_filters(*choose_features(data, offsets, ranks)), pa.string())]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.text_slices(batch, next(iter(names)), words.BLOCK):
+                found = [build_filters(*choose_features(*words.text_buffer(part.column(x)), ranks)) for x in names]
+                arrays = [*part.columns, *(pa.array(x, pa.string()) for x in found)]
+                yield pa.RecordBatch.from_arrays(arrays, names=[*part.schema.names, *names.values()])
 
-    if column == "text":
-        return words.add_text_columns(docs, f"{name} string", lambda: measure, words.BLOCK)
-    renamed = docs.withColumnsRenamed({"text": "_text", column: "text"})
-    return words.add_text_columns(renamed, f"{name} string", lambda: measure, words.BLOCK).withColumnsRenamed({"text": column, "_text": "text"})
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *(T.StructField(x, T.StringType()) for x in names.values())]))
 
 
 def _filters(fingerprint: str) -> np.ndarray:

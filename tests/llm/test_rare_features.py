@@ -29,7 +29,7 @@ def test_alike_and_unlike_texts(spark, make_docs):
     docs = spark.createDataFrame(rows, "doc_id long, text string, other string").selectExpr("*", "1 as fingerprint")
     ranks = rf.fit_rarity(docs)
     assert sorted(ranks) == list(range(rf.LEVELS))
-    found = rf.add_fingerprints(rf.add_fingerprints(docs, ranks), ranks, "other", "other_fingerprint")
+    found = rf.add_fingerprints(docs, ranks, {"text": "fingerprint", "other": "other_fingerprint"})
     assert found.columns == ["doc_id", "text", "other", "fingerprint", "other_fingerprint"]
     alike = {r.doc_id: r.likeness for r in found.withColumn("likeness", rf.likeness("fingerprint", "other_fingerprint")).collect()}
     assert all(0.5 < alike[i] < 0.9 for i in range(3))
