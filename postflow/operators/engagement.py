@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.time import add_hours, epoch_micros, hour_floor, slice_start
-from postflow.operators.merge import overwrite_columns
 from postflow.operators.posts import distinct_posts, distinct_reactions
 
 BOT_FID = 4242  # the bot account whose own posts are measured
@@ -76,17 +75,6 @@ def lagged_cohort(posts: DataFrame, run_time, author_fid: int = BOT_FID, hours:
     ).select("hash", run.alias("cutoff"))
 
 
-def bot_engagement_update(
-    posts: DataFrame, reactions: DataFrame, bot_casts: DataFrame, run_time, author_fid: int = BOT_FID
-) -> DataFrame:
-    """The bot's post table with fresh counts on the posts that are due at ``run_time``."""
-    cohort = lagged_cohort(posts, run_time, author_fid)
-    measured = measure_engagement(cohort, posts, reactions)
-    return overwrite_columns(bot_casts, measured, "cast_hash", "hash", ENGAGEMENT_COLUMNS).select(
-        "cast_hash", "posted_at", *ENGAGEMENT_COLUMNS
-    )
-
-
 def engagement_curve(posts: DataFrame, reactions: DataFrame, author_fid: int = BOT_FID, hours: int = 72) -> DataFrame:
     """Cumulative replies, likes and recasts of each author post at hours 1..``hours``.
 

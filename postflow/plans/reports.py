@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators import activity, approx, engagement, features, labels, profiles, threads
+from postflow.operators import activity, approx, engagement, features, influence, labels, profiles, threads
 from postflow.operators.merge import counter_drift
 from postflow.sources.stored_queries import run_stored_query
 from postflow.sources.tables import read_table
@@ -201,3 +201,8 @@ def stored_engagement_query(
         end = f"{last + dt.timedelta(hours=1):%Y-%m-%d %H:00:00}"
         ts_from, ts_to, ts_limit = ts_from or f"{first:%Y-%m-%d %H:00:00}", ts_to or end, ts_limit or end
     return run_stored_query(spark, data_dir, "author_engagement", fid=fid, lo=ts_from, hi=ts_to, cutoff=ts_limit)
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts, reactions = _t(spark, data_dir, "posts", "reactions")
+    return influence.author_influence(influence.support_weights(posts, reactions))

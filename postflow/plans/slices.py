@@ -1,8 +1,9 @@
 """Per-slice jobs: land a slice of posts as CSV, publish feature rows, update counters.
 
-Histories are written with dynamic partition overwrite by slice, and the action counters
-are the original table plus the sum of all history, so slices may be run again, late or in
-a backfill and never count twice. The bot's post table is written as versions.
+Histories and engagement measurements are written with dynamic partition overwrite by slice.
+The action counters are the original table plus the sum of all history, and the bot's post table
+is the original one with all measurements put in, so slices may be run again, late or in a
+backfill and never count twice or get lost.
 Every job takes the folder of the input tables and, optionally, the folder for
 its written state (default: a fresh folder under ``spark.checkpoint.dir``).
 """
@@ -11,22 +12,26 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from postflow.functions.time import SLICE_HOURS, add_hours, slice_start, slice_tag, tag_to_start
 from postflow.functions import text as T
 from postflow.operators import activity, engagement, enrich, features
-from postflow.operators.merge import increment_counters
+from postflow.operators.merge import increment_counters, overwrite_columns
 from postflow.operators.posts import distinct_posts
 from postflow.session import run_dir
 from postflow.sources.csv_slices import read_csv_slices, write_csv_slices
-from postflow.sources.sinks import read_slices, state_before, write_slices, write_version
+from postflow.sources.sinks import read_slices, write_slices, write_version
 from postflow.sources.tables import read_table
 
 ACTION_COLUMNS = ["action_id", "count_channel", "count_category", "count_casts"]
 BOT_CAST_COLUMNS = ["cast_hash", "posted_at", *engagement.ENGAGEMENT_COLUMNS]
+CHANNEL_HISTORY = "channel string, slice_start timestamp_ntz, counted_at timestamp, num_casts bigint, slice string"
+CATEGORY_HISTORY = CHANNEL_HISTORY.replace("channel string", "category bigint")
+FEATURES = "hash string, fid bigint, category bigint, topic bigint, lang string, score double, slice string"
+MEASUREMENTS = "hash string, num_replies bigint, num_likes bigint, num_recasts bigint, slice string"
 SLICE_POST_COLUMNS = ["slice", "hash", "fid", "ts", "text", "parent_hash", "parent_url", "root_parent_url"]
 SLICE_POST_SCHEMA = StructType(
     [
@@ -139,9 +144,7 @@ def feature_push(spark: SparkSession, data_dir: str, slice_tag_: str | None = No
         write_slices(published, f"{out}/features", scope=status)
     finally:
         typed.unpersist()
-    df = read_slices(spark, f"{out}/features", "fid")
-    if df is None:
-        return published.limit(0)
+    df = read_slices(spark, f"{out}/features", FEATURES)
     if slice_tag_ is not None:
         df = df.where(F.col("slice") == slice_tag_)
     return df.select(*features.FEATURE_COLUMNS)
@@ -158,8 +161,8 @@ def _one_slice(spark: SparkSession, start: dt.datetime) -> DataFrame:
     return spark.createDataFrame([(_tag(start),)], "slice string")
 
 
-def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope: DataFrame, as_of: dt.datetime, out_dir: str) -> None:
-    """Write the channel history of ``posts``, replacing every slice in ``scope``."""
+def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
+    """Write the channel history of ``posts``, replacing every slice in ``scope``; ``as_of`` may refer to ``slice_start``."""
     counts = activity.channel_id_slice_counts(posts, read_table(spark, data_dir, "channels"))
     history = counts.select(
         "channel", "slice_start", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", slice_tag("slice_start").alias("slice")
@@ -167,10 +170,11 @@ def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope
     write_slices(history, f"{out_dir}/channel_counts", scope=scope)
 
 
-def _record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime, out_dir: str) -> None:
+def _record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
     """Write the category history of feature ``rows``, replacing every slice in ``scope``."""
-    history = features.category_slice_counts(rows).select(
-        "category", tag_to_start("slice").alias("slice_start"), F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", "slice"
+    counts = features.category_slice_counts(rows).withColumn("slice_start", tag_to_start("slice"))
+    history = counts.select(
+        "category", "slice_start", F.lit(as_of).cast("timestamp").alias("counted_at"), "num_casts", "slice"
     )
     write_slices(history, f"{out_dir}/category_counts", scope=scope)
 
@@ -181,10 +185,8 @@ def _write_actions(spark: SparkSession, data_dir: str, state_dir: str) -> DataFr
     The sum does not depend on the order in which slices were run, run again or backfilled.
     """
     actions = _actions(spark, data_dir)
-    for table, key, watched in (("channel_counts", "channel", "count_channel"), ("category_counts", "category", "count_category")):
-        history = read_slices(spark, f"{state_dir}/{table}", key)
-        if history is not None:
-            actions = increment_counters(actions, history, watched, key)
+    actions = increment_counters(actions, read_slices(spark, f"{state_dir}/channel_counts", CHANNEL_HISTORY), "count_channel", "channel")
+    actions = increment_counters(actions, read_slices(spark, f"{state_dir}/category_counts", CATEGORY_HISTORY), "count_category", "category")
     version = _now().strftime("%Y%m%d%H%M%S%f")
     return spark.read.parquet(write_version(actions.select(*ACTION_COLUMNS), f"{state_dir}/actions", version))
 
@@ -228,18 +230,36 @@ def bot_engagement_update(
     """Overwrite engagement of the bot posts due at ``run_time`` in the bot's post table.
 
     ``run_time`` defaults to the latest run with a non-empty cohort. An empty
-    cohort leaves the table as it is and writes nothing.
+    cohort leaves the table as it is and writes nothing. Each run records its own measurements,
+    so runs may come late, again or in any order.
     """
     posts = read_table(spark, data_dir, "posts")
     reactions = read_table(spark, data_dir, "reactions")
     run_time = run_time or _latest_due_run(posts, author_fid)
-    root = f"{state_dir or run_dir(spark, 'counters')}/bot_casts"
-    version = _tag(run_time) if run_time else ""
-    current = state_before(spark, root, version, read_table(spark, data_dir, "bot_casts").select(*BOT_CAST_COLUMNS))
-    if run_time is None or engagement.lagged_cohort(posts, run_time, author_fid).isEmpty():
-        return current
-    new = engagement.bot_engagement_update(posts, reactions, current, run_time, author_fid)
-    return spark.read.parquet(write_version(new, root, version))
+    state = state_dir or run_dir(spark, "counters")
+    if run_time is None or (cohort := engagement.lagged_cohort(posts, run_time, author_fid)).isEmpty():
+        return _bot_casts(spark, data_dir, state)
+    _record_engagement(posts, reactions, cohort, _one_slice(spark, run_time), state)
+    return _write_bot_casts(spark, data_dir, state)
+
+
+def _record_engagement(posts: DataFrame, reactions: DataFrame, cohort: DataFrame, scope: DataFrame, state_dir: str) -> None:
+    """Write the engagement of ``cohort`` (``hash``, ``cutoff``) by run time, replacing every run in ``scope``."""
+    runs = cohort.select("hash", slice_tag("cutoff").alias("slice"))
+    measured = engagement.measure_engagement(cohort, posts, reactions).join(runs, "hash")
+    write_slices(measured, f"{state_dir}/bot_engagement", scope=scope)
+
+
+def _bot_casts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    """The bot's post table with all recorded measurements; a post is due at one run only."""
+    measured = read_slices(spark, f"{state_dir}/bot_engagement", MEASUREMENTS)
+    stored = read_table(spark, data_dir, "bot_casts")
+    return overwrite_columns(stored, measured, "cast_hash", "hash", engagement.ENGAGEMENT_COLUMNS).select(*BOT_CAST_COLUMNS)
+
+
+def _write_bot_casts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+    version = _now().strftime("%Y%m%d%H%M%S%f")
+    return spark.read.parquet(write_version(_bot_casts(spark, data_dir, state_dir), f"{state_dir}/bot_casts", version))
 
 
 def slice_counter_update(
@@ -267,7 +287,7 @@ def channel_history_backfill(
     """Channel count history of every slice, written by slice (a replay replaces a slice)."""
     posts, out = read_table(spark, data_dir, "posts"), out_dir or run_dir(spark, "history")
     _record_channels(spark, data_dir, posts, _post_slices(posts), as_of or _now(), out)
-    return read_slices(spark, f"{out}/channel_counts", "channel").select("channel", "slice_start", "counted_at", "num_casts")
+    return read_slices(spark, f"{out}/channel_counts", CHANNEL_HISTORY).select("channel", "slice_start", "counted_at", "num_casts")
 
 
 def category_history_backfill(
@@ -276,7 +296,7 @@ def category_history_backfill(
     """Category count history of every published slice, written by slice."""
     rows, out = read_table(spark, data_dir, "feature_rows"), out_dir or run_dir(spark, "history")
     _record_categories(rows, rows.select("slice"), as_of or _now(), out)
-    return read_slices(spark, f"{out}/category_counts", "category").select("category", "slice_start", "counted_at", "num_casts")
+    return read_slices(spark, f"{out}/category_counts", CATEGORY_HISTORY).select("category", "slice_start", "counted_at", "num_casts")
 
 
 def counter_backfill(

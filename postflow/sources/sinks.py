@@ -2,8 +2,8 @@
 
 * Slice-partitioned tables are written with dynamic partition overwrite, so
   rewriting a slice replaces exactly that slice.
-* Mutable state (action counters, the bot's post table) is written as versions,
-  each computed from the one before; a replay rewrites the same version.
+* Mutable state (action counters, the bot's post table) is written as versions. Batch jobs
+  compute it from all recorded slices, streams from the version before it.
 * Append-only tables get one partition per batch id; a replayed batch id
   overwrites its own partition instead of appending twice.
 """
@@ -45,17 +45,15 @@ def write_slices(
 ) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions present.
 
-    ``scope`` lists slices (in a column of that name) that this run is about. One of them
-    without rows in ``df`` is emptied: its partition is replaced by a row of nulls, which
-    :func:`read_slices` leaves out.
+    ``scope`` lists slices (in a column of that name) that this run is about. If one of them has
+    no rows in ``df`` but was written before, its partition is emptied; no others are touched.
 
     The rows are first rebalanced by the partition column, so each slice is written
     by few tasks instead of one file per task and slice; adaptive execution sizes
     those partitions and splits a slice that holds an outsized share of rows.
     """
     if scope is not None:
-        empty = scope.select(partition_col).distinct().join(df.select(partition_col).distinct(), partition_col, "left_anti")
-        df = df.unionByName(empty, allowMissingColumns=True)
+        _empty_slices(df, path, partition_col, fmt, scope, options)
     (
         df.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -67,10 +65,20 @@ def write_slices(
     )
 
 
-def read_slices(spark: SparkSession, path: str, key: str) -> DataFrame | None:
-    """The rows of a slice-partitioned table; ``key`` is a column that is never null in them."""
-    df = read_if_exists(spark, path)
-    return None if df is None else df.where(F.col(key).isNotNull())
+def _empty_slices(df: DataFrame, path: str, partition_col: str, fmt: str, scope: DataFrame, options: dict) -> None:
+    written = read_if_exists(df.sparkSession, path, fmt)
+    if written is None:
+        return
+    tags = [x.select(F.col(partition_col).cast("string").alias("tag")).distinct() for x in (written, scope, df)]
+    for row in tags[0].join(tags[1], "tag", "left_semi").join(tags[2], "tag", "left_anti").collect():
+        # An empty file keeps the columns.
+        df.drop(partition_col).limit(0).write.mode("overwrite").options(**options).format(fmt).save(f"{path}/{partition_col}={row.tag}")
+
+
+def read_slices(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A slice-partitioned table; ``schema`` (DDL, with the partition column) also serves where nothing is written yet."""
+    df = read_if_exists(spark, path, schema=schema)
+    return spark.createDataFrame([], schema) if df is None else df
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, skip_empty: bool = True) -> bool:
