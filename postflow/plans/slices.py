@@ -161,7 +161,7 @@ def _one_slice(spark: SparkSession, start: dt.datetime) -> DataFrame:
     return spark.createDataFrame([(_tag(start),)], "slice string")
 
 
-def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
+def record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
     """Write the channel history of ``posts``, replacing every slice in ``scope``; ``as_of`` may refer to ``slice_start``."""
     counts = activity.channel_id_slice_counts(posts, read_table(spark, data_dir, "channels"))
     history = counts.select(
@@ -170,7 +170,7 @@ def _record_channels(spark: SparkSession, data_dir: str, posts: DataFrame, scope
     write_slices(history, f"{out_dir}/channel_counts", scope=scope)
 
 
-def _record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
+def record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime | Column, out_dir: str) -> None:
     """Write the category history of feature ``rows``, replacing every slice in ``scope``."""
     counts = features.category_slice_counts(rows).withColumn("slice_start", tag_to_start("slice"))
     history = counts.select(
@@ -179,7 +179,7 @@ def _record_categories(rows: DataFrame, scope: DataFrame, as_of: dt.datetime | C
     write_slices(history, f"{out_dir}/category_counts", scope=scope)
 
 
-def _write_actions(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+def write_actions(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     """Add up the action counters from all recorded history and write them as a new version.
 
     The sum does not depend on the order in which slices were run, run again or backfilled.
@@ -198,8 +198,8 @@ def channel_counter_update(
     """Add one slice's channel post counts to the actions watching each channel."""
     posts = read_table(spark, data_dir, "posts")
     start, state = start or _latest_slice(posts), state_dir or run_dir(spark, "counters")
-    _record_channels(spark, data_dir, _slice_posts(posts, start), _one_slice(spark, start), as_of or _now(), state)
-    return _write_actions(spark, data_dir, state)
+    record_channels(spark, data_dir, _slice_posts(posts, start), _one_slice(spark, start), as_of or _now(), state)
+    return write_actions(spark, data_dir, state)
 
 
 def _slice_features(spark: SparkSession, data_dir: str, start: dt.datetime) -> DataFrame:
@@ -213,8 +213,8 @@ def category_counter_update(
     """Add one slice's published category counts to the actions watching each category."""
     start = start or _latest_slice(read_table(spark, data_dir, "posts"))
     state = state_dir or run_dir(spark, "counters")
-    _record_categories(_slice_features(spark, data_dir, start), _one_slice(spark, start), as_of or _now(), state)
-    return _write_actions(spark, data_dir, state)
+    record_categories(_slice_features(spark, data_dir, start), _one_slice(spark, start), as_of or _now(), state)
+    return write_actions(spark, data_dir, state)
 
 
 def _latest_due_run(posts: DataFrame, author_fid: int) -> dt.datetime | None:
@@ -239,11 +239,11 @@ def bot_engagement_update(
     state = state_dir or run_dir(spark, "counters")
     if run_time is None or (cohort := engagement.lagged_cohort(posts, run_time, author_fid)).isEmpty():
         return _bot_casts(spark, data_dir, state)
-    _record_engagement(posts, reactions, cohort, _one_slice(spark, run_time), state)
-    return _write_bot_casts(spark, data_dir, state)
+    record_engagement(posts, reactions, cohort, _one_slice(spark, run_time), state)
+    return write_bot_casts(spark, data_dir, state)
 
 
-def _record_engagement(posts: DataFrame, reactions: DataFrame, cohort: DataFrame, scope: DataFrame, state_dir: str) -> None:
+def record_engagement(posts: DataFrame, reactions: DataFrame, cohort: DataFrame, scope: DataFrame, state_dir: str) -> None:
     """Write the engagement of ``cohort`` (``hash``, ``cutoff``) by run time, replacing every run in ``scope``."""
     runs = cohort.select("hash", slice_tag("cutoff").alias("slice"))
     measured = engagement.measure_engagement(cohort, posts, reactions).join(runs, "hash")
@@ -257,7 +257,7 @@ def _bot_casts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     return overwrite_columns(stored, measured, "cast_hash", "hash", engagement.ENGAGEMENT_COLUMNS).select(*BOT_CAST_COLUMNS)
 
 
-def _write_bot_casts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+def write_bot_casts(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
     version = _now().strftime("%Y%m%d%H%M%S%f")
     return spark.read.parquet(write_version(_bot_casts(spark, data_dir, state_dir), f"{state_dir}/bot_casts", version))
 
@@ -270,9 +270,9 @@ def slice_counter_update(
     posts = read_table(spark, data_dir, "posts")
     start, as_of, state = start or _latest_slice(posts), as_of or _now(), state_dir or run_dir(spark, "counters")
     scope = _one_slice(spark, start)
-    _record_channels(spark, data_dir, _slice_posts(posts, start), scope, as_of, state)
-    _record_categories(_slice_features(spark, data_dir, start), scope, as_of, state)
-    actions = _write_actions(spark, data_dir, state)
+    record_channels(spark, data_dir, _slice_posts(posts, start), scope, as_of, state)
+    record_categories(_slice_features(spark, data_dir, start), scope, as_of, state)
+    actions = write_actions(spark, data_dir, state)
     bot_engagement_update(spark, data_dir, start, state_dir=state)
     return actions
 
@@ -286,7 +286,7 @@ def channel_history_backfill(
 ) -> DataFrame:
     """Channel count history of every slice, written by slice (a replay replaces a slice)."""
     posts, out = read_table(spark, data_dir, "posts"), out_dir or run_dir(spark, "history")
-    _record_channels(spark, data_dir, posts, _post_slices(posts), as_of or _now(), out)
+    record_channels(spark, data_dir, posts, _post_slices(posts), as_of or _now(), out)
     return read_slices(spark, f"{out}/channel_counts", CHANNEL_HISTORY).select("channel", "slice_start", "counted_at", "num_casts")
 
 
@@ -295,7 +295,7 @@ def category_history_backfill(
 ) -> DataFrame:
     """Category count history of every published slice, written by slice."""
     rows, out = read_table(spark, data_dir, "feature_rows"), out_dir or run_dir(spark, "history")
-    _record_categories(rows, rows.select("slice"), as_of or _now(), out)
+    record_categories(rows, rows.select("slice"), as_of or _now(), out)
     return read_slices(spark, f"{out}/category_counts", CATEGORY_HISTORY).select("category", "slice_start", "counted_at", "num_casts")
 
 
@@ -316,9 +316,9 @@ def counter_backfill(
         posts = posts.where(F.col("ts") < F.lit(end).cast("timestamp_ntz"))
         rows = rows.where(F.col("slice") < _first_tag(end))
     as_of, state = as_of or _now(), state_dir or run_dir(spark, "counters")
-    _record_channels(spark, data_dir, posts, _post_slices(posts), as_of, state)
-    _record_categories(rows, rows.select("slice"), as_of, state)
-    return _write_actions(spark, data_dir, state).select("action_id", "count_casts")
+    record_channels(spark, data_dir, posts, _post_slices(posts), as_of, state)
+    record_categories(rows, rows.select("slice"), as_of, state)
+    return write_actions(spark, data_dir, state).select("action_id", "count_casts")
 
 
 def slice_enrichment(

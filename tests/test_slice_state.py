@@ -12,7 +12,7 @@ from postflow.operators.features import coerce_feature_rows
 from postflow.operators.threads import thread_roots
 from postflow.plans import slices
 from postflow.sources.tables import read_table
-from tests.conftest import scratch
+from tests.conftest import scratch, spark_rows
 
 FIRST = dt.datetime(2025, 11, 20, 8)
 RUNS = [FIRST + dt.timedelta(hours=2 * i) for i in range(3)]
@@ -41,6 +41,20 @@ def test_order_replays_and_backfills_do_not_matter(spark, sf001, counters):
     assert counters(RUNS[2:], backfill=(RUNS[0], RUNS[2])) == expected
 
 
+def test_engagement_runs_may_come_late(spark, sf001):
+    own = read_table(spark, sf001, "posts").where("fid = 4242").select("ts").orderBy("ts").collect()
+    first = [own[i].ts.replace(hour=own[i].ts.hour // 2 * 2, minute=0, second=0, microsecond=0) for i in (0, len(own) // 2, -1)]
+    runs = [x + dt.timedelta(hours=74) for x in first]
+
+    def run(order):
+        state = scratch()
+        for x in order:
+            found = slices.bot_engagement_update(spark, sf001, x, state_dir=state)
+        return spark_rows(found)[1]
+
+    assert run(runs) == run([runs[2], runs[0], runs[1], runs[0]]) != spark_rows(read_table(spark, sf001, "bot_casts"))[1]
+
+
 def test_slice_that_starts_failing_is_withdrawn(spark, sf001):
     data, out = scratch(), scratch()
     rows = read_table(spark, sf001, "feature_rows")
@@ -52,6 +66,9 @@ def test_slice_that_starts_failing_is_withdrawn(spark, sf001):
     broken = rows.withColumn("fid", F.when(F.col("slice") == tags[0], "").otherwise(F.col("fid")))
     broken.write.mode("overwrite").parquet(f"{data}/feature_rows.parquet")
     assert {r.slice for r in slices.feature_push(spark, data, out_dir=out).collect()} == {tags[1]}
+    # The folders hold nothing but published rows and failed slices.
+    assert spark.read.parquet(f"{out}/features").where("fid is null").count() == 0
+    assert [str(r.slice) for r in spark.read.parquet(f"{out}/feature_errors").collect()] == [tags[0]]
 
 
 def test_conversions(spark):

@@ -7,11 +7,12 @@ from functools import partial
 
 import pytest
 
-from postflow.plans import enrich, feeds, reports, slices, sql
+from postflow.plans import enrich, feeds, replay, reports, slices, sql
 from postflow.streaming import jobs as streams
 from tests.conftest import data_root, duck, duck_rows, spark_rows
 
-MODULES = (reports, feeds, slices, enrich, streams)
+MODULES = (reports, feeds, slices, replay, enrich, streams)
+ARGUMENTS = {"scheduled_run_replay": {"min_rows": 1}}
 
 
 def job(name: str):
@@ -33,7 +34,7 @@ def folders() -> list[str]:
 @pytest.mark.parametrize("name", sql.names())
 def test_job_matches_sql(spark, name, folder):
     data_dir = f"{data_root()}/{folder}"
-    columns, got = spark_rows(job(name)(spark, data_dir))
+    columns, got = spark_rows(job(name)(spark, data_dir, **ARGUMENTS.get(name, {})))
     want = duck_rows(duck(data_dir), sql.load(name), columns)
     assert len(got) == len(want), f"{name}: {len(got)} rows, expected {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
