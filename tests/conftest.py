@@ -47,13 +47,13 @@ def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, files: str = "") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = f"{data_dir}/{t}.parquet"
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(path, files) if files else path}')")
     return con
 
 
