@@ -310,3 +310,20 @@ def early_reactions(posts: DataFrame, reactions: DataFrame, windows: tuple[int,
     return p.join(counted, "hash", "left").select(
         "hash", "fid", "ts", *[F.coalesce(f"reactions_{h}h", F.lit(0)).cast("bigint").alias(f"reactions_{h}h") for h in windows]
     )
+
+
+def weekly_retention(posts: DataFrame, reactions: DataFrame) -> DataFrame:
+    """How many of the users first active in a week are active in each later week.
+
+    Active means having written a post or given a reaction; weeks start on Monday. A user's weeks
+    come from one aggregate, which reduces every task's rows to one for each user and week.
+    """
+    week = F.date_trunc("week", "ts").cast("date").alias("week")
+    active = posts.select("fid", week).unionByName(reactions.select("fid", week)).groupBy("fid").agg(F.collect_set("week").alias("weeks"))
+    per_week = active.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = per_week.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    sizes = counts.where("week = cohort_week").select("cohort_week", F.col("active").alias("cohort_size"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("week_no"), "active", "cohort_size",
+        (F.col("active") / F.col("cohort_size")).alias("share"),
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators import activity, approx, engagement, features, influence, labels, profiles, threads
+from postflow.operators import activity, approx, digest, engagement, features, influence, labels, profiles, threads
 from postflow.operators.merge import counter_drift
 from postflow.sources.stored_queries import run_stored_query
 from postflow.sources.tables import read_table
@@ -206,3 +206,12 @@ def stored_engagement_query(
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     posts, reactions = _t(spark, data_dir, "posts", "reactions")
     return influence.author_influence(influence.support_weights(posts, reactions))
+
+
+def action_digest(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    tables = _t(spark, data_dir, "scheduled_actions", "channels", "posts", "feature_rows", "reactions")
+    return digest.action_digest(*tables, as_of=as_of)
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_retention(*_t(spark, data_dir, "posts", "reactions"))
