@@ -80,17 +80,19 @@ def engagement_curve(posts: DataFrame, reactions: DataFrame, author_fid: int = B
 
     Each reply or reaction is placed at the first hour mark it precedes, counted per
     ``(hash, h)`` and summed along ``h`` with a running window; the window partitions
-    hold ``hours`` rows per post.
+    hold ``hours`` rows per post. Replies and reactions are joined to the author's posts
+    before repeats collapse, so only rows about these posts are shuffled for that.
     """
     mine = distinct_posts(posts.where(F.col("fid") == author_fid), ["hash", "ts"]).select(
         "hash", F.col("ts").alias("post_ts")
     )
+    targets = mine.select(F.col("hash").alias("target_hash"))
     replies = (
-        distinct_posts(posts, ["hash", "parent_hash", "ts"])
-        .where(F.col("parent_hash").isNotNull())
+        distinct_posts(posts.join(targets.withColumnRenamed("target_hash", "parent_hash"), "parent_hash", "left_semi"), ["hash", "parent_hash", "ts"])
         .select(F.col("parent_hash").alias("hash"), F.col("ts").alias("ev_ts"), F.lit(0).alias("kind"))
     )
-    reacts = distinct_reactions(reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at")).select(
+    about = reactions.select("target_hash", "fid", "reaction_type", "ts", "ingested_at").join(targets, "target_hash", "left_semi")
+    reacts = distinct_reactions(about).select(
         F.col("target_hash").alias("hash"), F.col("first_ts").alias("ev_ts"), F.col("reaction_type").alias("kind")
     )
     events = replies.unionByName(reacts).join(mine, "hash")

@@ -23,16 +23,17 @@ GROUP BY channel
 """
 
 # Replies, likes and recasts of one author's posts made in [lo, hi), counted before :cutoff.
+# Both tables are joined to the author's posts first, so only rows about these are grouped.
 AUTHOR_ENGAGEMENT = """
 WITH mine AS (SELECT DISTINCT hash FROM {posts} WHERE fid = :fid AND ts >= :lo AND ts < :hi),
 replies AS (
-    SELECT CASE WHEN parent_hash = '<nil>' THEN NULL ELSE parent_hash END AS hash, count(DISTINCT hash) AS num_replies
-    FROM {posts} WHERE ts < :cutoff GROUP BY 1),
+    SELECT m.hash, count(DISTINCT p.hash) AS num_replies
+    FROM {posts} p JOIN mine m ON p.parent_hash = m.hash WHERE p.ts < :cutoff GROUP BY m.hash),
 reacts AS (
-    SELECT target_hash AS hash,
+    SELECT m.hash,
            count(DISTINCT CASE WHEN reaction_type = 1 THEN fid END) AS num_likes,
            count(DISTINCT CASE WHEN reaction_type = 2 THEN fid END) AS num_recasts
-    FROM {reactions} WHERE ts < :cutoff GROUP BY 1)
+    FROM {reactions} r JOIN mine m ON r.target_hash = m.hash WHERE r.ts < :cutoff GROUP BY m.hash)
 SELECT m.hash, coalesce(num_replies, 0) AS num_replies, coalesce(num_likes, 0) AS num_likes,
        coalesce(num_recasts, 0) AS num_recasts
 FROM mine m LEFT JOIN replies USING (hash) LEFT JOIN reacts USING (hash)
