@@ -1,88 +1,57 @@
-"""Multinomial Naive Bayes written as Spark aggregates and joins.
+"""Text classifiers: multinomial Naive Bayes over token counts, built from ``pyspark.ml`` stages.
 
-Training counts tokens per class with one ``groupBy(token).pivot(class)``; the
-model is a table ``token -> array of log P(token | class)``. Scoring explodes a
-document's tokens, joins them to the model and sums the arrays per document, so
-both steps scale with the data and nothing is collected but the class list and
-per-class totals (a handful of numbers). Hot tokens (present in most documents)
-meet a single model row; adaptive execution splits such skewed join partitions,
-and broadcasts a model whose measured size is small.
+A fitted model holds its vocabulary and one weight for each token and class, so texts are
+scored row by row in the JVM: no shuffle, and a text alone gets the label it gets among others.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.sources.sinks import read_if_exists, save
 
-
-@dataclass
-class NaiveBayes:
-    classes: list
-    log_priors: list[float]
-    model: DataFrame  # token string, lp array<double> (one entry per class)
+#: Most frequent tokens that a model keeps; with 48 classes they take 48 MB in every executor.
+MAX_VOCABULARY = 1 << 17
 
 
-def train_naive_bayes(docs: DataFrame, alpha: float = 0.5) -> NaiveBayes:
-    """Fit on ``docs(doc_id, tokens array<string>, label)``; rows with a null label are ignored."""
-    labelled = docs.where(F.col("label").isNotNull())
-    class_rows = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy("label").collect()
-    classes = [r["label"] for r in class_rows]
-    total_docs = sum(r["n"] for r in class_rows)
-    log_priors = [math.log(r["n"] / total_docs) for r in class_rows]
-    counts = save(
-        labelled.select("label", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .pivot("label", classes)
-        .agg(F.count(F.lit(1)))
-        .fillna(0),
-        "token_counts",
-    )
-    sums = counts.agg(F.count(F.lit(1)).alias("v"), *[F.sum(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(classes)]).first()
-    vocab = max(sums["v"], 1)
-    denoms = [sums[f"n{i}"] + alpha * vocab for i in range(len(classes))]
-    lp = F.array(*[F.log((F.col(f"`{c}`") + F.lit(alpha)) / F.lit(denoms[i])) for i, c in enumerate(classes)])
-    model = counts.select("token", lp.alias("lp"))
-    return NaiveBayes(classes, log_priors, model)
+def train_classifier(docs: DataFrame, alpha: float = 0.5, max_vocabulary: int = MAX_VOCABULARY) -> PipelineModel:
+    """Fit on ``docs(tokens array<string>, label)``; rows without a label are ignored.
 
+    ``alpha`` is added to every count. Tokens beyond the vocabulary count as unknown and have
+    no part in a score. Without any labelled token there is nothing to learn: a ValueError.
+    """
+    labelled = save(docs.select("tokens", F.col("label").cast("string").alias("label")).where("label is not null and size(tokens) > 0"), "labelled_tokens")
+    classes = [r.label for r in labelled.groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
+    if not classes:
+        raise ValueError("no labelled text to learn from")
+    places = F.array_position(F.array(*[F.lit(x) for x in classes]), F.col("label")) - 1
+    vectors = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=max_vocabulary).fit(labelled)
+    bayes = NaiveBayes(featuresCol="counts", labelCol="known", probabilityCol="chances", predictionCol="place", smoothing=alpha)
+    fitted = bayes.fit(vectors.transform(labelled.withColumn("known", places.cast("double"))))
+    return PipelineModel([vectors, fitted, IndexToString(inputCol="place", outputCol="label", labels=classes)])
 
-def predict_naive_bayes(nb: NaiveBayes, docs: DataFrame) -> DataFrame:
-    """Score ``docs(doc_id, tokens)``: ``(doc_id, label, prob)``; docs with no known token get no row."""
-    k = len(nb.classes)
-    hits = docs.select("doc_id", F.explode("tokens").alias("token")).join(nb.model, "token")
-    sums = hits.groupBy("doc_id").agg(*[F.sum(F.col("lp")[i]).alias(f"s{i}") for i in range(k)])
-    scores = F.array(*[F.col(f"s{i}") + F.lit(nb.log_priors[i]) for i in range(k)])
-    classes = F.array(*[F.lit(c) for c in nb.classes])
-    best = F.array_max("scores")
-    prob = F.lit(1.0) / F.aggregate("scores", F.lit(0.0), lambda acc, s: acc + F.exp(s - best))
-    return sums.select("doc_id", scores.alias("scores")).select(
-        "doc_id",
-        F.element_at(classes, F.array_position("scores", best).cast("int")).alias("label"),
-        prob.alias("prob"),
-    )
 
+def with_label(docs: DataFrame, model: PipelineModel, tokens: str, out: str) -> DataFrame:
+    """Add the likeliest class as text (``out``) and its probability (``out`` with ``_prob`` behind).
 
-def prior_class(nb: NaiveBayes):
-    """The most frequent training class (the guess for a document with no known token)."""
-    return nb.classes[max(range(len(nb.classes)), key=lambda i: nb.log_priors[i])]
+    A text without known tokens gets the most common class with its share of the training texts.
+    """
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    scored = model.transform(docs.select(kept, F.col(tokens).alias("tokens")))
+    return scored.select("row.*", F.col("label").alias(out), F.array_max(vector_to_array("chances")).alias(f"{out}_prob"))
 
 
-def save_naive_bayes(nb: NaiveBayes, model_dir: str) -> None:
-    """Write a fitted model: its token table, then its classes with their log priors."""
-    nb.model.write.mode("overwrite").parquet(f"{model_dir}/tokens")
-    rows = [(i, str(c), float(p)) for i, (c, p) in enumerate(zip(nb.classes, nb.log_priors))]
-    classes = nb.model.sparkSession.createDataFrame(rows, "place int, label string, log_prior double")
-    classes.coalesce(1).write.mode("overwrite").parquet(f"{model_dir}/classes")
+def save_classifier(model: PipelineModel, path: str) -> None:
+    """Write the model; the note that it is complete comes last."""
+    model.write().overwrite().save(f"{path}/model")
+    SparkSession.getActiveSession().range(1).write.mode("overwrite").parquet(f"{path}/complete")
 
 
-def load_naive_bayes(spark: SparkSession, model_dir: str) -> NaiveBayes | None:
-    """The model saved in ``model_dir`` (with its classes as text), or None if there is none."""
-    classes = read_if_exists(spark, f"{model_dir}/classes")
-    if classes is None:
-        return None
-    rows = classes.orderBy("place").collect()
-    return NaiveBayes([r.label for r in rows], [r.log_prior for r in rows], spark.read.parquet(f"{model_dir}/tokens"))
+def load_classifier(spark: SparkSession, path: str) -> PipelineModel | None:
+    """The model that was completely saved in ``path``, or None."""
+    return None if read_if_exists(spark, f"{path}/complete") is None else PipelineModel.load(f"{path}/model")

@@ -1,13 +1,13 @@
 """Enrichment stages of the post pipeline: vectors, language, categories, spam labels.
 
 Each stage is a DataFrame function keyed by post hash. Classifiers are
-multinomial Naive Bayes models fitted with Spark aggregates on the posts'
-current labels and applied to every post; the vector stage uses ``pyspark.ml``
-feature hashing.
+multinomial Naive Bayes models fitted on the posts' current labels and applied to
+every post row by row; the vector stage uses feature hashing. Both are ``pyspark.ml`` stages.
 """
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -15,14 +15,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions import text as T
 from postflow.functions.time import slice_start, slice_tag
-from postflow.operators.classify import (
-    NaiveBayes,
-    load_naive_bayes,
-    predict_naive_bayes,
-    prior_class,
-    save_naive_bayes,
-    train_naive_bayes,
-)
+from postflow.operators.classify import load_classifier, save_classifier, train_classifier, with_label
 from postflow.operators.labels import current_labels
 from postflow.operators.posts import distinct_posts, with_channel
 
@@ -65,34 +58,60 @@ def post_text_features(posts: DataFrame) -> DataFrame:
     )
 
 
-def _docs(posts: DataFrame, tokens) -> DataFrame:
-    return distinct_posts(posts, ["hash", "text"]).select(
-        F.col("hash").alias("doc_id"), "text", tokens(F.col("text")).alias("tokens")
+def text_tokens(text) -> F.Column:
+    """Words and boundary-padded character trigrams, tagged so the two kinds never collide."""
+    return F.concat(
+        F.transform(T.word_tokens(text), lambda w: F.concat(F.lit("w:"), w)),
+        F.transform(T.char_ngrams(text, 3), lambda g: F.concat(F.lit("c:"), g)),
     )
 
 
-def _fitted(posts: DataFrame, post_labels: DataFrame, column: str, tokens, model_dir: str | None, alpha: float = 0.5) -> NaiveBayes:
-    """The model saved under ``model_dir``, else one fitted on the labelled posts and saved there.
+def spam_tokens(text) -> F.Column:
+    """Distinct lower-cased words: a word's presence, not its repetition, signals spam."""
+    return F.array_distinct(T.word_tokens(text))
+
+
+#: How the model of each label column reads a text, and what it adds to every count.
+TOKENS = {"lang": (text_tokens, 0.5), "category": (text_tokens, 1.0), "topic": (text_tokens, 1.0), "spam": (spam_tokens, 0.5)}
+
+
+def fitted_model(posts: DataFrame, post_labels: DataFrame, column: str, model_dir: str | None = None) -> PipelineModel:
+    """The model of a label column saved under ``model_dir``, else one fitted on the labelled posts and saved there.
 
     Labels are joined before any text is split, so only labelled posts are tokenised.
     """
     path = f"{model_dir}/{column}"
-    if model_dir is not None and (saved := load_naive_bayes(posts.sparkSession, path)):
+    if model_dir is not None and (saved := load_classifier(posts.sparkSession, path)):
         return saved
+    tokens, alpha = TOKENS[column]
     labels = current_labels(post_labels).select("hash", F.col(column).alias("label")).where(F.col("label").isNotNull())
     labelled = distinct_posts(posts, ["hash", "text"]).join(labels, "hash")
-    nb = train_naive_bayes(labelled.select(F.col("hash").alias("doc_id"), tokens(F.col("text")).alias("tokens"), "label"), alpha)
+    model = train_classifier(labelled.select(tokens(F.col("text")).alias("tokens"), "label"), alpha)
     if model_dir is not None:
-        save_naive_bayes(nb, path)
-    return nb
+        save_classifier(model, path)
+    return model
 
 
-def text_tokens(text) -> F.Column:
-    """Words and boundary-padded character trigrams, tagged so the two kinds never collide."""
-    return F.concat(
-        F.transform(T.word_tokens(text), lambda w: F.concat(F.lit("w:"), w)),
-        F.transform(T.char_ngrams(text, 3), lambda g: F.concat(F.lit("c:"), g)),
-    )
+def with_language(posts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``lang`` to rows with ``text``; it is null for texts without letters."""
+    scored = with_label(posts.withColumn("_tokens", text_tokens(F.col("text"))), model, "_tokens", "lang")
+    return scored.withColumn("lang", F.when(T.has_letters("text"), F.col("lang"))).drop("_tokens", "lang_prob")
+
+
+def with_categories(posts: DataFrame, models: dict[str, PipelineModel], min_prob: float = 0.8) -> DataFrame:
+    """Add a number for each of ``models`` (by column name), null where its probability is below ``min_prob``."""
+    scored = posts.withColumn("_tokens", text_tokens(F.col("text")))
+    for column, model in models.items():
+        scored = with_label(scored, model, "_tokens", column)
+        sure = F.when(F.col(f"{column}_prob") >= min_prob, F.col(column)).cast("bigint")
+        scored = scored.withColumn(column, sure).drop(f"{column}_prob")
+    return scored.drop("_tokens")
+
+
+def with_spam(posts: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``spam`` (0 or 1) to rows with ``text``."""
+    scored = with_label(posts.withColumn("_tokens", spam_tokens(F.col("text"))), model, "_tokens", "spam")
+    return scored.withColumn("spam", F.col("spam").cast("int")).drop("_tokens", "spam_prob")
 
 
 def detect_language(
@@ -104,12 +123,8 @@ def detect_language(
     ``posts``), or loaded from ``model_dir``. Texts without letters get null; a text with
     letters but no known token gets the most common language.
     """
-    docs = _docs(posts, text_tokens)
-    nb = _fitted(posts if training_posts is None else training_posts, post_labels, "lang", text_tokens, model_dir)
-    pred = predict_naive_bayes(nb, docs.where(T.has_letters("text")))
-    out = docs.select("doc_id", "text").join(pred, "doc_id", "left")
-    lang = F.when(T.has_letters("text"), F.coalesce("label", F.lit(prior_class(nb))))
-    return out.select(F.col("doc_id").alias("hash"), lang.cast("string").alias("lang"))
+    model = fitted_model(posts if training_posts is None else training_posts, post_labels, "lang", model_dir)
+    return with_language(distinct_posts(posts, ["hash", "text"]), model).select("hash", "lang")
 
 
 def assign_category_topic(
@@ -120,22 +135,11 @@ def assign_category_topic(
 
     Trained on the current labels of ``training_posts`` (default: ``posts``) with
     add-one smoothing, or loaded from ``model_dir``. Each is null (the model abstains) when
-    the text has no known token or the winning class's posterior is below ``min_prob``.
+    the winning class's posterior is below ``min_prob``.
     """
-    docs = _docs(posts, text_tokens)
-    out = docs.select(F.col("doc_id"))
-    for column in ("category", "topic"):
-        nb = _fitted(posts if training_posts is None else training_posts, post_labels, column, text_tokens, model_dir, alpha=1.0)
-        pred = predict_naive_bayes(nb, docs).select(
-            "doc_id", F.when(F.col("prob") >= min_prob, F.col("label")).cast("bigint").alias(column)
-        )
-        out = out.join(pred, "doc_id", "left")
-    return out.select(F.col("doc_id").alias("hash"), "category", "topic")
-
-
-def spam_tokens(text) -> F.Column:
-    """Distinct lower-cased words: a word's presence, not its repetition, signals spam."""
-    return F.array_distinct(T.word_tokens(text))
+    known = posts if training_posts is None else training_posts
+    models = {column: fitted_model(known, post_labels, column, model_dir) for column in ("category", "topic")}
+    return with_categories(distinct_posts(posts, ["hash", "text"]), models, min_prob).select("hash", "category", "topic")
 
 
 def label_posts(
@@ -147,22 +151,21 @@ def label_posts(
     ``posts``), over each post's distinct words. With ``model_dir`` it is saved there, so
     predicted rows can be traced to it, and used again by later runs.
     """
-    docs = _docs(posts, spam_tokens)
-    known = current_labels(post_labels).select(F.col("hash").alias("doc_id"), F.col("spam").alias("known"))
-    nb = _fitted(posts if training_posts is None else training_posts, post_labels, "spam", spam_tokens, model_dir)
-    unknown = docs.join(known, "doc_id", "left_anti").select("doc_id", "tokens")
-    predicted = (
-        unknown.join(predict_naive_bayes(nb, unknown), "doc_id", "left")
-        .select(
-            F.col("doc_id").alias("hash"),
-            F.coalesce(F.col("label"), F.lit(prior_class(nb))).cast("int").alias("spam"),
-            F.lit("model").alias("source"),
-        )
-    )
-    labelled = docs.join(known, "doc_id").select(
-        F.col("doc_id").alias("hash"), F.col("known").cast("int").alias("spam"), F.lit("label").alias("source")
-    )
-    return labelled.unionByName(predicted)
+    known = current_labels(post_labels).select("hash", F.col("spam").cast("int").alias("known"), F.lit("label").alias("source"))
+    model = fitted_model(posts if training_posts is None else training_posts, post_labels, "spam", model_dir)
+    scored = with_spam(distinct_posts(posts, ["hash", "text"]), model).join(known, "hash", "left")
+    return scored.select("hash", F.when(F.col("source").isNull(), F.col("spam")).otherwise(F.col("known")).alias("spam"), F.coalesce("source", F.lit("model")).alias("source"))
+
+
+def score_slices(posts: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
+    """Slice, language, category and spam label of every distinct post from fitted models.
+
+    ``models`` holds one for each of ``lang``, ``category`` and ``spam``. Each row depends on
+    its own text only, so a slice scored alone gets the same rows as among others.
+    """
+    p = distinct_posts(posts, ["hash", "ts", "text"]).select(slice_tag(slice_start("ts")).alias("slice"), "hash", "text")
+    scored = with_spam(with_categories(with_language(p, models["lang"]), {"category": models["category"]}), models["spam"])
+    return scored.select("slice", "hash", "lang", "category", "spam")
 
 
 def feature_join(posts: DataFrame, post_labels: DataFrame) -> DataFrame:

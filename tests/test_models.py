@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import enrich
 from postflow.operators.labels import current_labels
+from postflow.plans import enrich as plans
 from postflow.sources.tables import read_table
 from tests.conftest import data_root
 
@@ -98,8 +100,53 @@ def test_spam_labels_keep_known_and_predict_rest(spark, tmp_path_factory):
     assert check.where((F.col("source") != "label") | (F.col("spam") != F.col("known"))).count() == 0
     assert out.count() == posts.select("hash").distinct().count()
     held = out.join(truth.select("hash", F.col("spam").alias("want")), "hash")
-    tp, fp = held.agg(
-        F.count_if((F.col("spam") == 1) & (F.col("want") == 1)), F.count_if((F.col("spam") == 1) & (F.col("want") == 0))
-    ).first()
     assert held.where(F.col("source") == "model").count() == held.count()
-    assert tp / max(tp + fp, 1) >= 0.8
+    precision, recall = _spam_quality(held)
+    assert precision >= 0.8 and recall >= 0.6
+
+
+def _spam_quality(rows):
+    """Precision and recall of ``spam`` against ``want``."""
+    found, right, wanted = rows.agg(F.sum("spam"), F.count_if((F.col("spam") == 1) & (F.col("want") == 1)), F.sum("want")).first()
+    return right / found, right / wanted
+
+
+def test_scoring_does_not_shuffle_after_posts_are_distinct(spark):
+    posts, labels = _tables(spark, "sf0.01")
+    models = {c: enrich.fitted_model(posts, labels, c) for c in ("lang", "category", "spam")}
+    plan = enrich.score_slices(posts, models)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Python" not in plan
+
+
+def test_later_slices_scored_from_saved_models(spark, tmp_path_factory):
+    data_dir, out = f"{data_root()}/sf0.1", str(tmp_path_factory.mktemp("scores"))
+    scores = plans.slice_model_scoring(spark, data_dir, out_dir=out)
+    rows = {r.hash: tuple(r) for r in scores.collect()}
+    posts, labels = _tables(spark, "sf0.1")
+    cutoff = dt.datetime.combine(posts.agg(F.max("ts")).first()[0].date() - dt.timedelta(days=6), dt.time())
+    assert len(rows) == scores.count() == posts.where(F.col("ts") >= F.lit(cutoff)).select("hash").distinct().count()
+
+    seen = labels.where(F.col("labeled_at") < F.lit(cutoff).cast("timestamp_ntz").cast("timestamp")).select("hash")
+    truth = current_labels(labels).join(seen, "hash", "left_anti").select("hash", *[F.col(c).alias(f"want_{c}") for c in ("lang", "category", "spam")])
+    judged = scores.join(truth, "hash")
+    lang, abstained, category = judged.agg(
+        F.avg((F.col("lang") == F.col("want_lang")).cast("double")),
+        F.avg(F.when(F.col("want_category").isNotNull(), F.col("category").isNull().cast("double"))),
+        F.avg((F.col("category") == F.col("want_category")).cast("double")),
+    ).first()
+    precision, recall = _spam_quality(judged.withColumnRenamed("want_spam", "want"))
+    assert lang >= 0.9 and abstained <= 0.1 and category >= 0.8 and precision >= 0.8 and recall >= 0.45
+
+    # One slice alone, from freshly trained models, and a replay of it over the full result.
+    start = cutoff + dt.timedelta(days=1, hours=4)
+    tag = f"{start:%Y-%m-%d-%H}"
+    alone = plans.slice_model_scoring(spark, data_dir, only=start, out_dir=str(tmp_path_factory.mktemp("alone")))
+    assert {r.hash: tuple(r) for r in alone.collect()} == {h: r for h, r in rows.items() if r[0] == tag} != {}
+    again = plans.slice_model_scoring(spark, data_dir, only=start, out_dir=out)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(rows.values(), key=str)
+
+
+def test_training_needs_labels(spark):
+    posts, labels = _tables(spark, "sf0.01")
+    with pytest.raises(ValueError, match="no labelled text"):
+        enrich.fitted_model(posts, labels.limit(0), "lang")
