@@ -6,17 +6,23 @@ match reaches a window's length, the document repeats that part of an item.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow.llm import words
 from postflow.llm.automaton import SuffixAutomaton
+from postflow.sources.sinks import save
 
 COLUMNS = "n_words long, n_hit long, item_ids array<string>, clean_text string"
+#: Item text in one automaton, which takes about 70 times as much memory in every Python worker.
+PART_BYTES = 4 << 20
 
 
 def _find_words(data: np.ndarray, offsets: np.ndarray) -> words.Words:
@@ -115,7 +121,94 @@ def _without(data: np.ndarray, found: words.Words, low: int, high: int, marks: n
     return b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode("utf-8", "replace")
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, max_item_bytes: int = 32 << 20) -> DataFrame:
+def _describe(data: np.ndarray, offsets: np.ndarray, found: words.Words, marks: np.ndarray, ids: list[list[str]]) -> list:
+    """The new columns of texts with these marked words and found items."""
+    counts = words.count_by_row(marks, found.rows)
+    clean = [None] * len(counts)
+    for i in np.flatnonzero(counts):
+        clean[i] = _without(data, found, found.rows[i], found.rows[i + 1], marks, int(offsets[i]), int(offsets[i + 1]))
+    return [pa.array(found.counts()), pa.array(counts), pa.array(ids, pa.list_(pa.string())), pa.array(clean, pa.string())]
+
+
+def _item_pieces(items: DataFrame, window: int, most_bytes: int) -> DataFrame:
+    """Distinct ``item_id`` and ``text``, with texts over ``most_bytes`` in overlapping pieces that hold the same windows."""
+    found = F.regexp_extract_all("text", F.lit(r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+)"))
+    step = F.greatest(F.lit(window), F.floor(F.size("words") * most_bytes / F.octet_length("text"))).cast("int")
+    piece = lambda at: F.array_join(F.slice("words", at + 1, F.col("step") + window - 1), " ")
+    long = (F.octet_length("text") > most_bytes) & (F.size("words") > window)
+    cut = F.when(long, F.transform(F.sequence(F.lit(0), F.size("words") - window, F.col("step")), piece)).otherwise(F.array("text"))
+    listed = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    return listed.withColumn("words", found).withColumn("step", step).select("item_id", F.explode(cut).alias("text")).distinct()
+
+
+def _broadcast_index(items: DataFrame, window: int) -> tuple[Broadcast, list[str]]:
+    rows = items.collect()
+    return items.sparkSession.sparkContext.broadcast(BenchmarkIndex([r.text for r in rows], window)), [r.item_id for r in rows]
+
+
+def _names(hits: Hits, names: list[str]) -> list[list[str]]:
+    return [sorted({names[x] for x in found}) for found in hits.items]
+
+
+def _text_key() -> Column:
+    return F.sha2(F.col("text").cast("binary"), 256)
+
+
+def _part_hits(docs: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """For each distinct text with passages of ``part``: its key, the marked runs of words and the items."""
+    shared, names = _broadcast_index(part, window)
+
+    def prepare() -> words.Measure:
+        index = shared.value
+
+        def measure(data: np.ndarray, offsets: np.ndarray) -> list:
+            found = _find_words(data, offsets)
+            hits = index.search(found)
+            runs = []
+            for low, high in zip(found.rows[:-1], found.rows[1:]):
+                edges = np.diff(np.concatenate([[0], hits.marks[low:high], [0]]).astype(np.int8))
+                runs.append(np.flatnonzero(edges))
+            return [pa.array(runs, pa.list_(pa.int64())), pa.array(_names(hits, names), pa.list_(pa.string()))]
+
+        return measure
+
+    found = words.add_text_columns(docs.select("text"), "runs array<long>, item_ids array<string>", prepare)
+    keyed = found.where("size(runs) > 0").groupBy(_text_key().alias("key")).agg(F.first("runs").alias("runs"), F.first("item_ids").alias("item_ids"))
+    hits = save(keyed, "benchmark_hits")
+    shared.destroy()
+    return hits
+
+
+def _find_in_parts(docs: DataFrame, items: DataFrame, window: int, parts: int) -> DataFrame:
+    """Search for the items of one part after another, then put each text's passages together."""
+    numbered = save(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))), "benchmark_parts")
+    hits = _part_hits(docs, numbered.where("part = 0"), window)
+    for part in range(1, parts):
+        hits = hits.union(_part_hits(docs, numbered.where(F.col("part") == part), window))
+    merged = hits.groupBy("key").agg(
+        F.flatten(F.collect_list("runs")).alias("runs"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("ids")
+    )
+    added = T.StructType.fromDDL(COLUMNS)
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added.names]).alias("row"), "text", _text_key().alias("key"))
+    packed = packed.join(merged, "key", "left").select("row", "text", "runs", "ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.text_slices(batch, "text"):
+                data, offsets = words.text_buffer(part.column("text"))
+                found = _find_words(data, offsets)
+                steps = np.zeros(len(found.starts) + 1, dtype=np.int64)
+                for first, runs in zip(found.rows.tolist(), part.column("runs").to_pylist()):
+                    np.add.at(steps, first + np.array(runs[::2] if runs else [], dtype=np.int64), 1)
+                    np.add.at(steps, first + np.array(runs[1::2] if runs else [], dtype=np.int64), -1)
+                ids = [x or [] for x in part.column("ids").to_pylist()]
+                columns = _describe(data, offsets, found, np.cumsum(steps[:-1]) > 0, ids)
+                yield pa.RecordBatch.from_arrays([part.column("row"), *columns], names=["row", *added.names])
+
+    return packed.mapInArrow(run, T.StructType([packed.schema["row"], *added.fields])).select("row.*", *added.names)
+
+
+def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, part_bytes: int = PART_BYTES) -> DataFrame:
     """Add to each document the benchmark passages that it repeats.
 
     A passage is ``window`` consecutive words of an item, or a whole item of fewer words.
@@ -125,15 +218,14 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, max
     without words match nothing, an item without an id is found under the empty id, and
     repeated items count once. Rows of ``docs`` are treated one by one.
 
-    All of ``items`` is broadcast; beyond ``max_item_bytes`` of text that is refused, and the
-    items are to be searched for in parts.
+    The automaton of all items is broadcast. Items with more than ``part_bytes`` of text are
+    searched for in parts of about that size, each in a pass over ``docs``, with the same result.
     """
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if size > max_item_bytes:
-        raise ValueError(f"the items hold {size} bytes of text; search for at most {max_item_bytes} at once")
-    rows = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").distinct().collect()
-    names = [r[0] for r in rows]
-    shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([r[1] for r in rows], window))
+    pieces = _item_pieces(items, window, max(part_bytes // 16, 1))
+    if size > part_bytes:
+        return _find_in_parts(docs, pieces, window, -(-size // part_bytes))
+    shared, names = _broadcast_index(pieces, window)
 
     def prepare() -> words.Measure:
         index = shared.value
@@ -141,12 +233,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, max
         def measure(data: np.ndarray, offsets: np.ndarray) -> list:
             found = _find_words(data, offsets)
             hits = index.search(found)
-            counts = words.count_by_row(hits.marks, found.rows)
-            clean = [None] * len(counts)
-            for i in np.flatnonzero(counts):
-                clean[i] = _without(data, found, found.rows[i], found.rows[i + 1], hits.marks, int(offsets[i]), int(offsets[i + 1]))
-            ids = [sorted({names[x] for x in found_items}) for found_items in hits.items]
-            return [found.counts(), counts, pa.array(ids, pa.list_(pa.string())), pa.array(clean, pa.string())]
+            return _describe(data, offsets, found, hits.marks, _names(hits, names))
 
         return measure
 

@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-import pytest
-
 from postflow.llm.automaton import SuffixAutomaton
 from postflow.llm.decontamination import contamination_report, find_benchmark_text, remove_benchmark_text
 from tests.llm.conftest import prose
@@ -64,8 +62,21 @@ def test_removal(make_docs, spark):
     assert {r.doc_id: r.text for r in left.collect()} == {0: f"{before}\n. {after}", 2: before, 3: None}
     assert remove_benchmark_text(docs, items.limit(0)).count() == 4
     assert remove_benchmark_text(docs.limit(0), items).count() == 0
-    with pytest.raises(ValueError, match="search for at most"):
-        find_benchmark_text(docs, items, max_item_bytes=10)
+
+
+def test_search_in_parts_gives_the_same(make_docs, spark):
+    rng = random.Random(10)
+    text = lambda n: " ".join(rng.choices(["a", "B", "c,", "\u00e9t\u00e9", "x-y"], k=n))
+    items = [(i, text(rng.randint(1, 40))) for i in range(30)] + [(30, text(600)), (31, None), (None, text(12)), (3, text(11))]
+    texts = [None, "", "--", *(text(rng.randint(1, 80)) for _ in range(60)), *(items[30][1][i : i + 150] for i in range(0, 900, 90))]
+    docs = make_docs(texts * 2).selectExpr("*", "5 as n_hit", "'x' as row", "1 as key", "2 as runs")
+    items = spark.createDataFrame(items, ITEM_SCHEMA)
+    whole, parts = find_benchmark_text(docs, items), find_benchmark_text(docs, items, part_bytes=1000)
+    assert whole.columns == parts.columns
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(whole) == rows(parts)
+    assert 0 < whole.where("n_hit > 0").count() < whole.count()
+    assert find_benchmark_text(docs.limit(0), items, part_bytes=1000).count() == 0
 
 
 def test_automaton_knows_exactly_the_runs():
