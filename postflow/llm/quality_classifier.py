@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from postflow.llm import labelled, words
 MAX_TRAINING_ROWS = 3_000
 DICTIONARY_BYTES = 32 << 10
 SAMPLE_BYTES = 1024
+#: Samples for the dictionaries from one text, spread evenly over it.
+MAX_TEXT_SAMPLES = 16
 GOOD_FROM = 0.3
 
 
@@ -30,12 +33,30 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train_dictionary(texts: list[bytes]) -> bytes:
-    """A zstandard dictionary of the texts' most useful parts; of few texts, the texts themselves."""
-    samples = [x[i : i + SAMPLE_BYTES] for x in texts for i in range(0, len(x), SAMPLE_BYTES)]
-    if sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
-        return b"\n".join(texts)[-DICTIONARY_BYTES:].rjust(8, b" ")
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
+def train_dictionary(samples: list[bytes]) -> bytes:
+    """A zstandard dictionary of the samples' most useful parts; of too few to train on, an even share of each."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
+    except zstandard.ZstdError:
+        share = min(1.0, DICTIONARY_BYTES / max(sum(map(len, samples)), 1))
+        return b"\n".join(x[: int(len(x) * share) + 1] for x in samples)[:DICTIONARY_BYTES].rjust(8, b" ")
+
+
+def _dictionary_samples(rows: DataFrame) -> dict[int, list[bytes]]:
+    """Samples of every text by label: a bounded number of bytes for each text, however long it is."""
+
+    def measure(data: np.ndarray, offsets: np.ndarray) -> list:
+        text, out = memoryview(data), []
+        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            step = max(SAMPLE_BYTES, -(-(end - start) // MAX_TEXT_SAMPLES))
+            out.append([bytes(text[i : min(i + SAMPLE_BYTES, end)]) for i in range(start, end, step)])
+        return [pa.array(out, pa.list_(pa.binary()))]
+
+    cut = words.add_text_columns(rows, "samples array<binary>", lambda: measure).select("label", "place", "samples")
+    found: dict[int, list[bytes]] = {0: [], 1: []}
+    for row in cut.orderBy("place").collect():
+        found[row.label] += map(bytes, row.samples)
+    return found
 
 
 class SizeMeter:
@@ -61,19 +82,22 @@ class SizeMeter:
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS) -> QualityModel:
     """Learn from ``labels.quality`` of at most ``most`` documents of each label that are not held out.
 
-    Half of them make the dictionaries and the other half calibrate the score, as a text that
-    is in a dictionary compresses too well. Without labels every score is 0.5.
+    Half of them, by a hash, make the dictionaries and the other half calibrate the score, as a
+    text that is in a dictionary compresses too well. Only samples of bounded size and the compressed
+    sizes of texts leave the executors. Without labels every score is 0.5.
     """
-    rows = labelled.training_rows(docs, labels, "quality", most).orderBy(F.xxhash64("text")).toPandas()
-    texts = [x.encode("utf-8", "replace") for x in rows["text"]]
-    label = rows["label"].to_numpy(float)
-    parts = {x: [t for t, y in zip(texts, label) if y == x] for x in (0, 1)}
-    model = QualityModel(train_dictionary(parts[1][::2]), train_dictionary(parts[0][::2]), np.zeros(4))
-    rest = [(t, y) for y in parts for t in parts[y][1::2]]
-    if rest:
-        data = np.frombuffer(b"".join(t for t, _ in rest), dtype=np.uint8)
-        features = SizeMeter(model.good, model.bad).features(data, np.cumsum([0, *(len(t) for t, _ in rest)]))
-        model.weights = labelled.fit_logistic(features, np.array([y for _, y in rest], dtype=float), penalty=0.1)
+    rows = labelled.training_rows(docs, labels, "quality", most).withColumn("place", F.xxhash64("text"))
+    samples = _dictionary_samples(rows.where("place % 2 = 0"))
+    model = QualityModel(train_dictionary(samples[1]), train_dictionary(samples[0]), np.zeros(4))
+
+    def prepare() -> words.Measure:
+        meter = SizeMeter(model.good, model.bad)
+        return lambda data, offsets: list(meter.features(data, offsets).T.copy())
+
+    sizes = words.add_text_columns(rows.where("place % 2 != 0"), "a double, b double, c double", prepare)
+    known = sizes.select("place", "label", "a", "b", "c").orderBy("place").toPandas()
+    if len(known):
+        model.weights = labelled.fit_logistic(known[["a", "b", "c"]].to_numpy(float), known["label"].to_numpy(float), penalty=0.1)
     return model
 
 
