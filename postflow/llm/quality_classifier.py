@@ -33,13 +33,13 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train_dictionary(samples: list[bytes]) -> bytes:
+def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
     """A zstandard dictionary of the samples' most useful parts; of too few to train on, an even share of each."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8).as_bytes()
+        return zstandard.train_dictionary(size, samples, k=64, d=8).as_bytes()
     except zstandard.ZstdError:
-        share = min(1.0, DICTIONARY_BYTES / max(sum(map(len, samples)), 1))
-        return b"\n".join(x[: int(len(x) * share) + 1] for x in samples)[:DICTIONARY_BYTES].rjust(8, b" ")
+        share = min(1.0, size / max(sum(map(len, samples)), 1))
+        return b"\n".join(x[: int(len(x) * share) + 1] for x in samples)[:size].rjust(8, b" ")
 
 
 def _dictionary_samples(rows: DataFrame) -> dict[int, list[bytes]]:

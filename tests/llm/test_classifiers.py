@@ -83,6 +83,22 @@ def test_every_telling_word_counts(make_docs, spark):
     assert all(scores[len(cases) + i] < 0.5 for i in range(len(clean)))
 
 
+def test_forms_that_no_labelled_text_holds(make_docs, spark):
+    """Each insult has an ending of its own, so no whole word comes twice; all are stand-ins made up for the test."""
+    rng = random.Random(5)
+    ending = lambda: "".join(rng.choice(["ta", "mu", "psi", "on", "el", "ga", "pha", "rho"]) for _ in range(5))
+    texts, labels = [], []
+    for i in range(1500):
+        stems = ["zurk", "vlopp", "quagg"] if i % 3 == 0 else ["theta", "sigma", "delta"]
+        added = " ".join(rng.choice(stems) + ending() for _ in range(3))
+        texts.append(f"{prose(i, 40)} {added} {prose(-i, 40)}")
+        labels.append((i, 1, int(i % 3 == 0)))
+    labels = spark.createDataFrame(labels, LABELS)
+    rows = toxicity_report(make_docs(texts), labels).join(labels, "doc_id").where("held_out").collect()
+    caught, flagged = ([r.predicted for r in rows if r.toxic == x] for x in (1, 0))
+    assert sum(caught) > 0.95 * len(caught) and sum(flagged) < 0.02 * len(flagged)
+
+
 def test_no_labels_and_odd_rows(labelled_docs, make_docs, spark):
     _, labels = labelled_docs
     docs = make_docs([(1, "some text"), (1, "some text"), (None, None), (2, "")]).selectExpr("*", "'x' as toxicity", "'y' as QUALITY")
